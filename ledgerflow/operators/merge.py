@@ -53,14 +53,18 @@ def with_row_id(ledger: DataFrame) -> DataFrame:
     )
 
 
-def append_bookings(ledger: DataFrame, history: DataFrame | None, downloads: DataFrame | None) -> DataFrame:
+def append_bookings(ledger: DataFrame | None, history: DataFrame | None, downloads: DataFrame | None) -> DataFrame:
     """Stack stored rows, history-file bookings and download bookings.
 
     Adds ``origin`` (ledger, history, download) and ``file_name`` (null for
     stored rows). Columns are aligned by name and must match exactly; nothing
     is dropped or changed.
     """
-    parts = [ledger.select(*S.LEDGER_COLUMNS, F.lit(S.ORIGIN_LEDGER).alias("origin"), F.lit(None).cast("string").alias("file_name"))]
+    parts = []
+    if ledger is not None:
+        parts.append(
+            ledger.select(*S.LEDGER_COLUMNS, F.lit(S.ORIGIN_LEDGER).alias("origin"), F.lit(None).cast("string").alias("file_name"))
+        )
     if history is not None:
         parts.append(
             history.select(

@@ -115,7 +115,7 @@ def parse_data_lines(lines: DataFrame, catalog: DataFrame | None = None) -> Data
     data = line_roles(lines, catalog).filter(F.col("role") == ROLE_DATA)
     text = C.strip_cr("line")
     split = data.select(
-        "*",
+        "file_name", "kind", *S.ACCOUNT, "export_stamp", "line_no", "line", "header_ok",
         text.rlike(C.LINE_PATTERN).alias("_shape_ok"),
         C.split_fields(text).alias("_raw"),
     )
@@ -130,30 +130,32 @@ def parse_data_lines(lines: DataFrame, catalog: DataFrame | None = None) -> Data
             typed[name] = C.parse_count(raw[name])
         else:
             typed[name] = raw[name]
-    converted = split.select(
-        "file_name",
-        "kind",
-        *S.ACCOUNT,
-        F.col("export_stamp").alias("batch_seq"),
-        "line_no",
-        "line",
-        "header_ok",
+    checked = [name for name in S.AMOUNT_FIELDS + S.COUNT_FIELDS]
+    parsed = F.struct(
         (F.col("_shape_ok") & (F.size("_raw") == len(S.FIELDS))).alias("_fields_ok"),
         *[typed[name].alias(name) for name in S.FIELDS],
-        *[raw[name].alias(f"_raw_{name}") for name in S.AMOUNT_FIELDS + S.COUNT_FIELDS],
+        *[raw[name].isNotNull().alias(f"_has_{name}") for name in checked],
+    )
+    # The one-row generator is a boundary for the optimizer: filters on the
+    # parse result (such as "accepted lines only") stay above it instead of
+    # being pushed down with every field expression copied into them.
+    converted = split.select(
+        "file_name", "kind", *S.ACCOUNT, F.col("export_stamp").alias("batch_seq"), "line_no", "line", "header_ok",
+        F.inline(F.array(parsed)),
     )
-    bad_amount = F.lit(False)
-    for name in S.AMOUNT_FIELDS:
-        bad_amount = bad_amount | (F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull())
-    bad_count = F.lit(False)
-    for name in S.COUNT_FIELDS:
-        bad_count = bad_count | (F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull())
+
+    def bad(names: list[str]):
+        out = F.lit(False)
+        for name in names:
+            out = out | (F.col(f"_has_{name}") & F.col(name).isNull())
+        return out
+
     reason = (
         F.when(~F.col("header_ok"), F.lit(REASON_HEADER))
         .when(~F.col("_fields_ok"), F.lit(REASON_FIELDS))
         .when(F.col("booking_date").isNull() | F.col("value_date").isNull(), F.lit(REASON_DATE))
-        .when(bad_amount, F.lit(REASON_AMOUNT))
-        .when(bad_count, F.lit(REASON_COUNT))
+        .when(bad(S.AMOUNT_FIELDS), F.lit(REASON_AMOUNT))
+        .when(bad(S.COUNT_FIELDS), F.lit(REASON_COUNT))
     )
     return converted.select(
         "file_name",
