@@ -377,3 +377,107 @@ def arrival_lag(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("_ooo"), F.lit(False)).alias("out_of_order"),
         F.coalesce(F.col("_has"), F.lit(False)).alias("has_lines"),
     )
+
+
+# ---------------------------------------------------------------- category suggestions
+
+
+def booking_tokens(df: DataFrame, ngram: int = 4) -> F.Column:
+    """Features of a booking: lower-cased words and character n-grams of its
+    type, counterparty and purpose, plus the exact counterparty and IBAN."""
+    text = F.lower(F.concat_ws(" ", F.coalesce("booking_type", F.lit("")), F.coalesce("counterparty", F.lit("")), F.coalesce("purpose", F.lit(""))))
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]{2,}"), 0)
+    grams = F.flatten(
+        F.transform(
+            words,
+            lambda w: F.transform(
+                F.sequence(F.lit(1), F.greatest(F.length(w) - ngram + 1, F.lit(1))),
+                lambda i: F.concat(F.lit("#"), F.substring(w, i, ngram)),
+            ),
+        )
+    )
+    extras = F.array_compact(
+        F.array(F.concat(F.lit("cp="), F.col("counterparty")), F.concat(F.lit("iban="), F.col("iban")))
+    )
+    return F.array_sort(F.array_distinct(F.concat(words, grams, extras)))
+
+
+def train_category_model(labeled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Multinomial naive Bayes per rule set from (rule_set, category, tokens) rows.
+
+    Returns token counts per (rule_set, token, category) and per-category
+    statistics (documents, token total, vocabulary size, documents of the set).
+    Both are plain aggregations with map-side combining.
+    """
+    token_stats = (
+        labeled.select("rule_set", "category", F.explode("tokens").alias("token"))
+        .groupBy("rule_set", "token", "category")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    docs = labeled.groupBy("rule_set", "category").agg(F.count(F.lit(1)).alias("docs"))
+    totals = token_stats.groupBy("rule_set", "category").agg(F.sum("n").alias("tokens"))
+    vocab = token_stats.groupBy("rule_set").agg(F.count_distinct("token").alias("vocab"))
+    set_docs = docs.groupBy("rule_set").agg(F.sum("docs").alias("set_docs"))
+    cat_stats = docs.join(totals, ["rule_set", "category"]).join(vocab, "rule_set").join(set_docs, "rule_set")
+    return token_stats, cat_stats
+
+
+def predict_categories(model: tuple[DataFrame, DataFrame], docs: DataFrame) -> DataFrame:
+    """Most likely category and its posterior share for (rule_set, doc_key, tokens) rows.
+
+    Only categories sharing a token with the document are scored (the others
+    keep their prior); a document sharing none gets its set's most frequent
+    category with that category's share of documents as confidence.
+    """
+    token_stats, cat_stats = model
+    exploded = docs.select("rule_set", "doc_key", F.size("tokens").alias("_t"), F.explode("tokens").alias("token"))
+    hits = exploded.join(token_stats, ["rule_set", "token"])
+    scored = (
+        hits.groupBy("rule_set", "doc_key", "_t", "category")
+        .agg(F.sum(F.log1p(F.col("n").cast("double"))).alias("_s"))
+        .join(cat_stats, ["rule_set", "category"])
+        .select(
+            "rule_set", "doc_key", "category",
+            (F.log(F.col("docs") / F.col("set_docs")) + F.col("_s") - F.col("_t") * F.log(F.col("tokens") + F.col("vocab"))).alias("score"),
+        )
+    )
+    best = scored.groupBy("rule_set", "doc_key").agg(
+        F.max_by("category", F.struct("score", F.lit(0) - F.length("category"))).alias("suggested_category"),
+        F.max("score").alias("_m"),
+        F.collect_list("score").alias("_all"),
+    )
+    confident = best.select(
+        "rule_set", "doc_key", "suggested_category",
+        (F.lit(1.0) / F.aggregate("_all", F.lit(0.0), lambda acc, s: acc + F.exp(s - F.col("_m")))).alias("confidence"),
+    )
+    top_prior = cat_stats.groupBy("rule_set").agg(
+        F.max_by("category", F.struct("docs", F.lit(0) - F.length("category"))).alias("_prior_cat"),
+        (F.max("docs") / F.max("set_docs")).alias("_prior_conf"),
+    )
+    out = docs.select("rule_set", "doc_key").join(confident, ["rule_set", "doc_key"], "left").join(top_prior, "rule_set", "left")
+    return out.select(
+        "rule_set", "doc_key",
+        F.coalesce("suggested_category", "_prior_cat").alias("suggested_category"),
+        F.coalesce("confidence", "_prior_conf").cast("double").alias("confidence"),
+    ).filter(F.col("suggested_category").isNotNull())
+
+
+def _documents(rows: DataFrame) -> DataFrame:
+    tokens = booking_tokens(rows)
+    return rows.withColumn("tokens", tokens).withColumn("doc_key", F.concat_ws("\u0001", "tokens"))
+
+
+def suggest_categories(categorized: DataFrame) -> DataFrame:
+    """A suggested category for every `no cat.` booking of a sub-account with rules.
+
+    Trained on the rule-categorized bookings of the same rule set; identical
+    feature sets are scored once and joined back to their bookings.
+    """
+    rows = _documents(categorized.filter(F.col("rule_set").isNotNull()))
+    labeled = rows.filter(F.col("category").isNotNull() & (F.col("category") != S.NO_CATEGORY)).select("rule_set", "category", "tokens")
+    targets = rows.filter(F.col("category") == S.NO_CATEGORY)
+    docs = targets.select("rule_set", "doc_key", "tokens").dropDuplicates(["rule_set", "doc_key"])
+    predicted = predict_categories(train_category_model(labeled), docs)
+    return targets.join(predicted, ["rule_set", "doc_key"]).select(
+        *A, "batch_seq", "line_no", "suggested_category", "confidence"
+    )

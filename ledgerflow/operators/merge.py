@@ -96,7 +96,10 @@ def key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inn
     """Join on null-safe equality of ``keys``; the right side's key columns are dropped."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+    joined = left.join(r, cond, how)
+    if how in ("left_anti", "left_semi"):
+        return joined
+    return joined.drop(*[f"_r_{k}" for k in keys])
 
 
 def merge_audit(appended: DataFrame) -> DataFrame:
