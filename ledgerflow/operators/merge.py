@@ -37,8 +37,19 @@ def origin_rank(origin: str | Column = "origin") -> Column:
     )
 
 
+# Columns outside the booking key that can still differ between rows tied on
+# origin, batch_seq and line_no; they break such ties so that the survivor is
+# the same on every run (rows equal in all of them are exact repeats).
+TIE_BREAK = ["customer_ref", "mandate_ref", "foreign_fees", "source_amount", "alt_recipient", "order_count", "cheque_count"]
+
+
+def stored_order() -> list[Column]:
+    """Order of rows within one source: batch_seq, line_no, then the tie-break columns."""
+    return [F.col("batch_seq").asc(), F.col("line_no").asc()] + [F.col(c).asc_nulls_first() for c in TIE_BREAK]
+
+
 def survivor_order() -> list[Column]:
-    return [origin_rank().asc(), F.col("batch_seq").asc(), F.col("line_no").asc()]
+    return [origin_rank().asc()] + stored_order()
 
 
 def with_row_id(ledger: DataFrame) -> DataFrame:
@@ -82,7 +93,7 @@ def append_bookings(ledger: DataFrame | None, history: DataFrame | None, downloa
 def deduplicate(df: DataFrame, keys: list[str] = SAME_BOOKING, order: list[Column] | None = None) -> DataFrame:
     """Keep the first row of each group of equal ``keys`` (nulls equal)."""
     if order is None:
-        order = [F.col("batch_seq").asc(), F.col("line_no").asc()]
+        order = stored_order()
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
