@@ -6,11 +6,11 @@ exact code points, no wildcards, no word boundaries. The empty keyword matches
 every text. Where or how long the match is does not matter.
 
 Rules are small configuration data (at most one file per two-digit
-sub-account plus a default file). They are packed into one row per
-sub-account and joined to the bookings; the join side is broadcast only after
-its size has been measured, otherwise Spark plans a shuffle join (with
-adaptive skew splitting for hot sub-accounts). Bookings themselves are never
-shuffled by categorization.
+sub-account plus a default file). They are loaded once per job with one
+bounded collect (:class:`RuleConfig`) and joined to the bookings as a small
+table; it is broadcast when its measured size is within the limit, otherwise
+Spark plans a shuffle join (with adaptive skew splitting for hot
+sub-accounts).
 
 Two matching methods give identical results:
 
@@ -23,6 +23,8 @@ Two matching methods give identical results:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,6 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from ledgerflow import schema as S
-from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.sources import rules as R
 
 # Rule sets with more keywords than this are matched with the automaton.
@@ -41,44 +42,87 @@ RULES_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 AUTOMATON_RULES_LIMIT_BYTES = 256 * 1024 * 1024
 
 
-def pack_rules(rules: DataFrame) -> DataFrame:
-    """One row per rule set: ``rules`` = keywords with priority and category.
+MAX_RULE_ROWS = 1_000_000
 
-    The array is sorted by priority; rows without keyword are left out, as
-    they can never match, and a keyword repeated within a category is kept
-    once.
-    """
-    kw = rules.filter(F.col("keyword").isNotNull()).select("rule_set", "priority", "keyword", "category").distinct()
-    return kw.groupBy("rule_set").agg(
-        F.array_sort(F.collect_list(F.struct("priority", "keyword", "category"))).alias("rules"),
-        F.count(F.lit(1)).alias("n_keywords"),
-    )
 
+@dataclass
+class RuleConfig:
+    """Rules loaded once per job: which rule set serves which key, and its keywords.
 
-def rule_directory(versions: DataFrame) -> DataFrame:
-    """Rule set of every sub-account that has one, from the rule files alone.
-
-    One row per sub-account with an own file (status own or malformed) plus
-    the fallback sub-account when it has no own file and the default file is
-    valid. Sub-accounts without a row have no rules.
+    ``directory`` maps a key value (a sub-account) to (status, rule_set);
+    ``rules`` maps a rule set to its (priority, keyword, category) entries
+    with non-null keywords. Rule files are configuration, at most one per
+    two-digit sub-account plus a default; loading them is one bounded collect.
     """
-    files = R.file_status(versions).filter(F.col("rule_set").isNotNull())
-    own = files.filter(F.col("rule_set") != R.DEFAULT_SET).select(
-        F.col("rule_set").alias("sub_account"),
-        F.when(F.col("valid"), F.lit(R.STATUS_OWN)).otherwise(F.lit(R.STATUS_MALFORMED)).alias("status"),
-        F.when(F.col("valid"), F.col("rule_set")).alias("rule_set"),
-    )
-    default = files.filter((F.col("rule_set") == R.DEFAULT_SET) & F.col("valid")).select(
-        F.lit(R.FALLBACK_SUB_ACCOUNT).alias("sub_account"),
-        F.lit(R.STATUS_DEFAULT).alias("status"),
-        F.col("rule_set"),
-    )
-    fallback = default.join(own.select("sub_account"), "sub_account", "left_anti")
-    return own.unionByName(fallback)
+
+    directory: dict[str, tuple[str, str | None]]
+    rules: dict[str, list[tuple[int, str, str]]]
+
+    @classmethod
+    def from_rows(cls, directory: dict[str, tuple[str, str | None]], rule_rows) -> "RuleConfig":
+        rules: dict[str, list[tuple[int, str, str]]] = {}
+        seen = set()
+        for r in rule_rows:
+            if r["keyword"] is None:
+                continue
+            entry = (r["rule_set"], r["priority"], r["keyword"], r["category"])
+            if entry in seen:
+                continue
+            seen.add(entry)
+            rules.setdefault(r["rule_set"], []).append((r["priority"], r["keyword"], r["category"]))
+        for entries in rules.values():
+            entries.sort(key=lambda e: e[0])
+        return cls(directory, rules)
+
+    @classmethod
+    def from_files(cls, versions: DataFrame) -> "RuleConfig":
+        """Directory and keywords of the current rule files.
+
+        A sub-account uses its own file (status own, or malformed without
+        rules); `00` falls back to a valid default file when it has no own
+        file. Keys without an entry have no rules.
+        """
+        statuses = R.file_status(versions).filter(F.col("rule_set").isNotNull()).collect()
+        own = {r["rule_set"]: r["valid"] for r in statuses if r["rule_set"] != R.DEFAULT_SET}
+        directory: dict[str, tuple[str, str | None]] = {
+            k: (R.STATUS_OWN, k) if valid else (R.STATUS_MALFORMED, None) for k, valid in own.items()
+        }
+        default_ok = any(r["rule_set"] == R.DEFAULT_SET and r["valid"] for r in statuses)
+        if default_ok and R.FALLBACK_SUB_ACCOUNT not in own:
+            directory[R.FALLBACK_SUB_ACCOUNT] = (R.STATUS_DEFAULT, R.DEFAULT_SET)
+        return cls.from_rows(directory, collect_rules(R.read_rules(versions)))
+
+    def size_bytes(self) -> int:
+        return sum(len(k) + len(c) + 16 for entries in self.rules.values() for _, k, c in entries) + 64 * len(self.directory)
+
+    def largest_set(self) -> int:
+        return max((len(v) for v in self.rules.values()), default=0)
+
+    def directory_frame(self, spark, key_col: str, with_rules: bool) -> DataFrame:
+        """The directory as a small DataFrame (with packed keywords when asked), broadcast when within the limit."""
+        if with_rules:
+            schema = f"`{key_col}` string, status string, rule_set string, rules array<struct<priority:int,keyword:string,category:string>>"
+            rows = [
+                (k, st, rs, [(p, kw, c) for p, kw, c in self.rules.get(rs, [])] if rs is not None else None)
+                for k, (st, rs) in self.directory.items()
+            ]
+        else:
+            schema = f"`{key_col}` string, status string, rule_set string"
+            rows = [(k, st, rs) for k, (st, rs) in self.directory.items()]
+        df = spark.createDataFrame(rows, schema)
+        return F.broadcast(df) if self.size_bytes() <= RULES_BROADCAST_LIMIT_BYTES else df
+
+
+def collect_rules(rules: DataFrame) -> list:
+    """Rule rows with a keyword, collected to the driver with a hard row bound."""
+    rows = rules.filter(F.col("keyword").isNotNull()).select("rule_set", "priority", "keyword", "category").limit(MAX_RULE_ROWS + 1).collect()
+    if len(rows) > MAX_RULE_ROWS:
+        raise ValueError(f"more than {MAX_RULE_ROWS} rule keywords")
+    return rows
 
 
 def first_category(text: Column, packed: Column) -> Column:
-    """Category of the first rule (in array order) whose keyword is in text."""
+    """Category of the first rule (in array order) whose keyword is in text; stops testing after a hit."""
 
     def step(acc, r):
         return F.when(acc.isNotNull(), acc).when(text.contains(r["keyword"]), r["category"])
@@ -86,133 +130,93 @@ def first_category(text: Column, packed: Column) -> Column:
     return F.aggregate(packed, F.lit(None).cast("string"), step)
 
 
-def _rules_by_set(rules: DataFrame) -> dict[str, list[tuple[int, str, str]]]:
-    """Rules of every set as (priority, keyword, category), size-checked."""
-    kw = rules.filter(F.col("keyword").isNotNull()).select("rule_set", "priority", "keyword", "category").distinct()
-    size = kw.agg(F.sum(F.length("keyword") + F.length("category") + 16)).first()[0] or 0
-    if size > AUTOMATON_RULES_LIMIT_BYTES:
-        raise ValueError(f"rule tables of {size} bytes exceed the automaton limit")
-    table: dict[str, list[tuple[int, str, str]]] = {}
-    for row in kw.collect():
-        table.setdefault(row["rule_set"], []).append((row["priority"], row["keyword"], row["category"]))
-    return table
+def all_priorities(text: Column, packed: Column) -> Column:
+    """Distinct priorities of every rule whose keyword is in text, ascending."""
+    hits = F.transform(F.filter(packed, lambda r: text.contains(r["keyword"])), lambda r: r["priority"])
+    return F.coalesce(F.array_sort(F.array_distinct(hits)), F.array().cast("array<int>"))
 
 
-def _automaton_udf(spark, table: dict[str, list[tuple[int, str, str]]]):
-    """A pandas UDF (rule_set, text) -> category backed by Aho-Corasick automata."""
-    shared = spark.sparkContext.broadcast(table)
+def _automaton_udf(spark, config: RuleConfig, all_matches: bool):
+    """A pandas UDF (rule_set, text) backed by Aho-Corasick automata of the config's rule sets."""
+    if config.size_bytes() > AUTOMATON_RULES_LIMIT_BYTES:
+        raise ValueError("rule tables exceed the automaton limit")
+    shared = spark.sparkContext.broadcast(config.rules)
+    if all_matches:
 
-    @pandas_udf(T.StringType())
-    def match(rule_set: pd.Series, text: pd.Series) -> pd.Series:
-        from ledgerflow.functions.matching import first_match_by_set
+        @pandas_udf(T.ArrayType(T.IntegerType()))
+        def match_all(rule_set: pd.Series, text: pd.Series) -> pd.Series:
+            from ledgerflow.functions.matching import all_priorities_by_set
 
-        return first_match_by_set(shared.value, rule_set, text)
+            return all_priorities_by_set(shared.value, rule_set, text)
 
-    return match
+        return match_all
 
+    @pandas_udf(T.StringType())
+    def match_first(rule_set: pd.Series, text: pd.Series) -> pd.Series:
+        from ledgerflow.functions.matching import first_match_by_set
 
-def _automaton_priorities_udf(spark, table: dict[str, list[tuple[int, str, str]]]):
-    """A pandas UDF (rule_set, text) -> array of all matched priorities."""
-    shared = spark.sparkContext.broadcast(table)
+        return first_match_by_set(shared.value, rule_set, text)
 
-    @pandas_udf(T.ArrayType(T.IntegerType()))
-    def match(rule_set: pd.Series, text: pd.Series) -> pd.Series:
-        from ledgerflow.functions.matching import all_priorities_by_set
+    return match_first
 
-        return all_priorities_by_set(shared.value, rule_set, text)
 
-    return match
+def _method(config: RuleConfig, method: str) -> str:
+    if method == "auto":
+        return "automaton" if config.largest_set() > AUTOMATON_MIN_KEYWORDS else "array"
+    if method not in ("array", "automaton"):
+        raise ValueError(f"unknown method {method!r}")
+    return method
 
 
-def _pick_method(rules: DataFrame, method: str) -> str:
-    if method != "auto":
-        return method
-    largest = rules.groupBy("rule_set").count().agg(F.max("count")).first()[0] or 0
-    return "automaton" if largest > AUTOMATON_MIN_KEYWORDS else "array"
+def _attach(bookings: DataFrame, config: RuleConfig, key_col: str, with_rules: bool) -> DataFrame:
+    side = config.directory_frame(bookings.sparkSession, key_col, with_rules)
+    return bookings.join(side, key_col, "left")
 
 
-def matched_priorities(
+def categorize(
     bookings: DataFrame,
-    directory: DataFrame,
-    rules: DataFrame,
+    config: RuleConfig,
     text_col: str = "match_text",
     key_col: str = "sub_account",
     method: str = "auto",
 ) -> DataFrame:
-    """Add ``status``, ``rule_set`` and ``matched``: every priority whose keyword occurs in the text."""
-    spark = bookings.sparkSession
-    method = _pick_method(rules, method)
-    dir_cols = directory.select(F.col("sub_account").alias(key_col), "status", "rule_set")
+    """Add ``rule_set`` and ``category`` to bookings.
+
+    Bookings whose key has no rule set get `no cat.`; bookings whose own rule
+    file is malformed get null. The rule side is a small broadcast table, so
+    the bookings are never shuffled.
+    """
+    method = _method(config, method)
+    joined = _attach(bookings, config, key_col, with_rules=method == "array")
     if method == "array":
-        packed = dir_cols.join(pack_rules(rules).drop("n_keywords"), "rule_set", "left")
-        side = broadcast_if_small(packed, _packed_bytes(), RULES_BROADCAST_LIMIT_BYTES)
-        joined = bookings.join(side, key_col, "left")
-        hits = F.array_sort(
-            F.array_distinct(
-                F.transform(F.filter("rules", lambda r: F.col(text_col).contains(r["keyword"])), lambda r: r["priority"])
-            )
-        )
-        found = F.coalesce(hits, F.array().cast("array<int>"))
+        found = first_category(F.col(text_col), F.col("rules"))
     else:
-        side = broadcast_if_small(dir_cols, F.lit(64), RULES_BROADCAST_LIMIT_BYTES)
-        joined = bookings.join(side, key_col, "left")
-        found = _automaton_priorities_udf(spark, _rules_by_set(rules))(F.col("rule_set"), F.col(text_col))
-    return joined.select(*bookings.columns, "status", "rule_set", found.alias("matched"))
-
-
-def _packed_bytes():
-    return (
-        F.coalesce(
-            F.aggregate("rules", F.lit(0), lambda a, r: a + F.length(r["keyword"]) + F.length(r["category"]) + 16),
-            F.lit(0),
-        )
-        + 64
+        found = _automaton_udf(bookings.sparkSession, config, all_matches=False)(F.col("rule_set"), F.col(text_col))
+    category = F.when(F.col("status") == R.STATUS_MALFORMED, F.lit(None).cast("string")).otherwise(
+        F.when(F.col("rule_set").isNull(), F.lit(S.NO_CATEGORY)).otherwise(F.coalesce(found, F.lit(S.NO_CATEGORY)))
     )
+    return joined.select(*bookings.columns, "rule_set", category.alias("category"))
 
 
-def categorize(
+def matched_priorities(
     bookings: DataFrame,
-    directory: DataFrame,
-    rules: DataFrame,
+    config: RuleConfig,
     text_col: str = "match_text",
     key_col: str = "sub_account",
     method: str = "auto",
 ) -> DataFrame:
-    """Add ``rule_set`` and ``category`` to bookings.
-
-    ``directory`` maps the key column (sub-account) to status and rule_set
-    (see :func:`rule_directory`); ``rules`` are the rows of
-    :func:`ledgerflow.sources.rules.read_rules`. Bookings without a rule set
-    get `no cat.`; bookings whose own rule file is malformed get null.
-    """
-    spark = bookings.sparkSession
-    method = _pick_method(rules, method)
-    dir_cols = directory.select(F.col("sub_account").alias(key_col), "status", "rule_set")
+    """Add ``status``, ``rule_set`` and ``matched``: every priority whose keyword occurs in the text."""
+    method = _method(config, method)
+    joined = _attach(bookings, config, key_col, with_rules=method == "array")
     if method == "array":
-        packed = dir_cols.join(pack_rules(rules).drop("n_keywords"), "rule_set", "left")
-        side = broadcast_if_small(packed, _packed_bytes(), RULES_BROADCAST_LIMIT_BYTES)
-        joined = bookings.join(side, key_col, "left")
-        found = first_category(F.col(text_col), F.col("rules"))
-    elif method == "automaton":
-        side = broadcast_if_small(dir_cols, F.lit(64), RULES_BROADCAST_LIMIT_BYTES)
-        joined = bookings.join(side, key_col, "left")
-        match = _automaton_udf(spark, _rules_by_set(rules))
-        found = match(F.col("rule_set"), F.col(text_col))
+        found = all_priorities(F.col(text_col), F.col("rules"))
     else:
-        raise ValueError(f"unknown method {method!r}")
-    category = F.when(F.col("status") == R.STATUS_MALFORMED, F.lit(None).cast("string")).otherwise(
-        F.when(F.col("rule_set").isNull(), F.lit(S.NO_CATEGORY)).otherwise(F.coalesce(found, F.lit(S.NO_CATEGORY)))
-    )
-    out_cols = [c for c in bookings.columns]
-    return joined.select(*out_cols, "rule_set", category.alias("category"))
+        found = _automaton_udf(bookings.sparkSession, config, all_matches=True)(F.col("rule_set"), F.col(text_col))
+    return joined.select(*bookings.columns, "status", "rule_set", found.alias("matched"))
 
 
 def categorize_with_set(bookings: DataFrame, rules: DataFrame, rule_set: str, text_col: str = "match_text", method: str = "auto") -> DataFrame:
     """Categorize every booking with one rule set, whatever its sub-account."""
-    one = rules.filter(F.col("rule_set") == rule_set)
-    directory = bookings.sparkSession.createDataFrame(
-        [("*", R.STATUS_OWN, rule_set)], "sub_account string, status string, rule_set string"
-    )
+    config = RuleConfig.from_rows({"*": (R.STATUS_OWN, rule_set)}, collect_rules(rules.filter(F.col("rule_set") == rule_set)))
     keyed = bookings.withColumn("_all", F.lit("*"))
-    out = categorize(keyed, directory, one, text_col=text_col, key_col="_all", method=method)
-    return out.drop("_all")
+    return categorize(keyed, config, text_col=text_col, key_col="_all", method=method).drop("_all")

@@ -89,30 +89,33 @@ def overlapping_keywords(rules: DataFrame) -> DataFrame:
 def dead_keywords(rules: DataFrame, method: str = "automaton") -> DataFrame:
     """Keywords that never decide because an earlier category's keyword is inside them.
 
-    Each keyword is matched, as a text, against its own rule set; the smallest
-    matched priority below the keyword's own is the blocking category.
+    Each keyword is matched, as a text, against its own rule set (an
+    automaton pass, not a comparison of keyword pairs); the smallest matched
+    priority below the keyword's own is the blocking category.
     """
-    kw = rules.filter(F.col("keyword").isNotNull())
-    directory = rules.select(F.col("rule_set").alias("sub_account"), F.lit(R.STATUS_OWN).alias("status"), "rule_set").distinct()
-    probe = kw.select(F.col("rule_set").alias("_set"), "priority", "keyword_pos", "category", "keyword")
-    matched = CAT.matched_priorities(probe, directory, rules, text_col="keyword", key_col="_set", method=method)
+    rows = CAT.collect_rules(rules)
+    config = CAT.RuleConfig.from_rows({r["rule_set"]: (R.STATUS_OWN, r["rule_set"]) for r in rows}, rows)
+    probe = rules.filter(F.col("keyword").isNotNull()).select(
+        F.col("rule_set").alias("_set"), "priority", "keyword_pos", "category", "keyword"
+    )
+    matched = CAT.matched_priorities(probe, config, text_col="keyword", key_col="_set", method=method)
     blocked = matched.select(
         "_set", "priority", "keyword_pos", "category", "keyword",
         F.get(F.filter("matched", lambda p: p < F.col("priority")), 0).alias("_blocking"),
     ).filter(F.col("_blocking").isNotNull())
     names = rules.select(F.col("rule_set").alias("_set"), F.col("priority").alias("_blocking"), F.col("category").alias("blocking_category")).distinct()
-    return blocked.join(names, ["_set", "_blocking"]).select(
+    return blocked.join(F.broadcast(names), ["_set", "_blocking"]).select(
         F.col("_set").alias("rule_set"), "priority", "keyword_pos", "category", "keyword", "blocking_category"
     )
 
 
-def rule_hit_counts(bookings: DataFrame, directory: DataFrame, rules: DataFrame, method: str = "auto") -> DataFrame:
+def rule_hit_counts(bookings: DataFrame, config: CAT.RuleConfig, rules: DataFrame, method: str = "auto") -> DataFrame:
     """Per rule set and category: bookings won, and bookings matched but lost to an earlier category.
 
     Every booking is matched once against its rule set; the distinct matched
     priorities (at most the number of categories) are exploded and counted.
     """
-    matched = CAT.matched_priorities(bookings, directory, rules, method=method).filter(F.col("rule_set").isNotNull())
+    matched = CAT.matched_priorities(bookings, config, method=method).filter(F.col("rule_set").isNotNull())
     hits = matched.select("rule_set", F.col("matched")[0].alias("_won"), F.explode("matched").alias("priority"))
     counts = hits.groupBy("rule_set", "priority").agg(
         F.count_if(F.col("priority") == F.col("_won")).alias("won"),
@@ -131,39 +134,44 @@ def rule_change_impact(ledger: DataFrame, versions: DataFrame, method: str = "au
 
     Only files whose two latest versions are both valid count. A file serves
     the sub-account it is named after; the default file serves `00` only when
-    `00` has no file of its own.
+    `00` has no file of its own. Both versions are loaded as rule sets named
+    ``<file>#1`` (current) and ``<file>#2`` (previous).
     """
     ranked = versions.withColumn(
         "_v", F.row_number().over(Window.partitionBy("file_name").orderBy(F.col("saved_at").desc()))
     ).filter(F.col("_v") <= 2)
     status = R._parsed(ranked).select("file_name", "_v", "content", "valid")
-    both_valid = status.groupBy("file_name").agg(F.count_if("valid").alias("_ok"), F.count(F.lit(1)).alias("_n")).filter(
+    pairs = status.groupBy("file_name").agg(F.count_if("valid").alias("_ok"), F.count(F.lit(1)).alias("_n")).filter(
         (F.col("_n") == 2) & (F.col("_ok") == 2)
     )
-    chosen = status.join(both_valid.select("file_name"), "file_name")
-    tagged = chosen.select(
-        F.concat(F.col("file_name"), F.lit("#"), F.col("_v").cast("string")).alias("file_name"), "content"
-    )
-    rules = R.explode_rules(tagged.withColumnRenamed("file_name", "_tag").select(F.concat(F.lit("rules_"), F.col("_tag"), F.lit(".json")).alias("file_name"), "content"))
-    own_files = versions.select("file_name").distinct().select(R.rule_set_name().alias("rule_set")).filter(F.col("rule_set").isNotNull())
-    served = both_valid.select("file_name", R.rule_set_name().alias("rule_set")).select(
-        "file_name",
-        F.when(F.col("rule_set") == R.DEFAULT_SET, F.lit(R.FALLBACK_SUB_ACCOUNT)).otherwise(F.col("rule_set")).alias("sub_account"),
-        F.col("rule_set").alias("_own_set"),
+    files = [r["file_name"] for r in pairs.collect()]
+    if not files:
+        schema = "file_name string, old_category string, new_category string, bookings bigint"
+        return ledger.sparkSession.createDataFrame([], schema)
+    tagged = status.filter(F.col("file_name").isin(files)).select(
+        F.concat(F.lit("rules_"), F.col("file_name"), F.lit("#"), F.col("_v").cast("string"), F.lit(".json")).alias("file_name"),
+        "content",
     )
-    has_own_00 = own_files.filter(F.col("rule_set") == R.FALLBACK_SUB_ACCOUNT).select(F.lit(R.DEFAULT_SET).alias("_own_set"))
-    served = served.join(has_own_00, "_own_set", "left_anti")
-    bookings = ledger.select("sub_account", C.match_text().alias("match_text")).join(served.select("sub_account", "file_name"), "sub_account")
-
-    def directory(version: int):
-        return served.select(
-            F.col("file_name").alias("sub_account"),
-            F.lit(R.STATUS_OWN).alias("status"),
-            F.concat(F.col("file_name"), F.lit(f"#{version}")).alias("rule_set"),
-        )
-
-    cur = CAT.categorize(bookings, directory(1), rules, key_col="file_name", method=method).withColumnRenamed("category", "new_category").drop("rule_set")
-    both = CAT.categorize(cur, directory(2), rules, key_col="file_name", method=method).withColumnRenamed("category", "old_category")
+    rows = CAT.collect_rules(R.explode_rules(tagged))
+    own_names = {r["file_name"] for r in versions.select("file_name").distinct().collect()}
+    served = {}
+    for f in files:
+        rule_set = f[len("rules_"):-len(".json")]
+        if rule_set == R.DEFAULT_SET:
+            if f"rules_{R.FALLBACK_SUB_ACCOUNT}.json" in own_names:
+                continue
+            served[f] = R.FALLBACK_SUB_ACCOUNT
+        else:
+            served[f] = rule_set
+    if not served:
+        schema = "file_name string, old_category string, new_category string, bookings bigint"
+        return ledger.sparkSession.createDataFrame([], schema)
+    current = CAT.RuleConfig.from_rows({f: (R.STATUS_OWN, f"{f}#1") for f in served}, rows)
+    previous = CAT.RuleConfig.from_rows({f: (R.STATUS_OWN, f"{f}#2") for f in served}, rows)
+    serving = ledger.sparkSession.createDataFrame(list(served.items()), "file_name string, sub_account string")
+    bookings = ledger.select("sub_account", C.match_text().alias("match_text")).join(F.broadcast(serving), "sub_account")
+    new = CAT.categorize(bookings, current, key_col="file_name", method=method).withColumnRenamed("category", "new_category").drop("rule_set")
+    both = CAT.categorize(new, previous, key_col="file_name", method=method).withColumnRenamed("category", "old_category")
     return (
         both.filter(F.col("old_category") != F.col("new_category"))
         .groupBy("file_name", "old_category", "new_category")

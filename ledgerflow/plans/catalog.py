@@ -41,7 +41,7 @@ def categorized_ledger(spark: SparkSession, d: str, method: str = "auto") -> Dat
     """Stored bookings with derived columns, rule_set and category."""
     versions = _rules(spark, d)
     derived = C.with_derived_columns(_ledger(spark, d))
-    return CAT.categorize(derived, CAT.rule_directory(versions), R.read_rules(versions), method=method)
+    return CAT.categorize(derived, CAT.RuleConfig.from_files(versions), method=method)
 
 
 # ---------------------------------------------------------------- ledger reports
@@ -215,7 +215,7 @@ def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings each category wins and those it matches but loses."""
     versions = _rules(spark, tables_dir)
     derived = _ledger(spark, tables_dir).select("sub_account", C.match_text().alias("match_text"))
-    return RA.rule_hit_counts(derived, CAT.rule_directory(versions), R.read_rules(versions))
+    return RA.rule_hit_counts(derived, CAT.RuleConfig.from_files(versions), R.read_rules(versions))
 
 
 def rule_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:

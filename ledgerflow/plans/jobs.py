@@ -315,7 +315,7 @@ def statement_run(spark: SparkSession, tables_dir: str, run_dir: str | None = No
     versions = T.read_rule_file_versions(spark, tables_dir)
     categorized = stage(
         spark, run_dir, "categorized",
-        lambda: CAT.categorize(C.with_derived_columns(ledger), CAT.rule_directory(versions), R.read_rules(versions))
+        lambda: CAT.categorize(C.with_derived_columns(ledger), CAT.RuleConfig.from_files(versions))
         .repartitionByRange(*A)
         .sortWithinPartitions(*A),
     )

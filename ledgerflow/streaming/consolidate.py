@@ -32,7 +32,7 @@ from ledgerflow import schema as S
 from ledgerflow.functions import columns as C
 from ledgerflow.operators import categorize as CAT, merge as M, reports as REP
 from ledgerflow.plans.jobs import finished_attempt, stage
-from ledgerflow.sources import rules as R, statements as ST
+from ledgerflow.sources import statements as ST
 
 A = S.ACCOUNT
 
@@ -145,7 +145,7 @@ class BatchFolder:
             stage(
                 spark, self.out_dir, f"categorized/{name}",
                 lambda: CAT.categorize(
-                    added.withColumn("match_text", C.match_text()), CAT.rule_directory(versions), R.read_rules(versions)
+                    added.withColumn("match_text", C.match_text()), CAT.RuleConfig.from_files(versions)
                 ).select("file_name", "line_no", *A, "booking_date", C.amount().alias("amount"), "category"),
             )
         else:
