@@ -363,7 +363,7 @@ def _appended(spark: SparkSession, d: str, with_ids: bool = False) -> DataFrame:
     )
     if not with_ids:
         return appended
-    ids = M.with_row_id(ledger)
+    ids = T.spread(M.with_row_id(T.read_ledger(spark, d, spread_out=False)))
     stored = ids.select(*S.LEDGER_COLUMNS, F.lit(S.ORIGIN_LEDGER).alias("origin"), F.lit(None).cast("string").alias("file_name"), "row_id")
     files = appended.filter(F.col("origin") != S.ORIGIN_LEDGER).withColumn("row_id", F.lit(None).cast("string"))
     return stored.unionByName(files)

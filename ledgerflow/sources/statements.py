@@ -46,37 +46,39 @@ def file_catalog(lines: DataFrame) -> DataFrame:
     Columns: file_name, kind, account key, export_stamp, exported_at,
     last_line, header_line_no, header_ok, field_count, window_start,
     window_end (the period a download claims to cover, from line 2).
+
+    Every per-file fact is first computed per line as a fixed-width value
+    (a boolean, a count, a date), so the aggregation is a hash aggregation
+    with map-side combining rather than a sort over the raw lines.
     """
+    n = F.col("line_no")
+    text = C.strip_cr("line")
+    window = text.rlike(C.WINDOW_PATTERN)
+    start = C.parse_date(F.regexp_extract(text, C.WINDOW_PATTERN, 1))
+    end = C.parse_date(F.regexp_extract(text, C.WINDOW_PATTERN, 2))
+    fields = F.size(F.split(F.col("line"), ";", -1))
     per_file = lines.groupBy("file_name").agg(
         F.max("line_no").alias("last_line"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_line1"),
-        F.max(F.when(F.col("line_no") == 2, F.col("line"))).alias("_line2"),
-        F.max(F.when(F.col("line_no") == DOWNLOAD_HEADER_LINE, F.col("line"))).alias("_line5"),
+        F.max(F.when(n == HISTORY_HEADER_LINE, text == F.lit(S.HEADER_LINE))).alias("_ok1"),
+        F.max(F.when(n == DOWNLOAD_HEADER_LINE, text == F.lit(S.HEADER_LINE))).alias("_ok5"),
+        F.max(F.when(n == HISTORY_HEADER_LINE, fields)).alias("_f1"),
+        F.max(F.when(n == DOWNLOAD_HEADER_LINE, fields)).alias("_f5"),
+        F.max(F.when((n == 2) & window, start)).alias("_ws"),
+        F.max(F.when((n == 2) & window, end)).alias("_we"),
     )
     kind = C.file_kind("file_name")
-    header = (
-        F.when(kind == C.KIND_DOWNLOAD, F.col("_line5"))
-        .when(kind == C.KIND_HISTORY, F.col("_line1"))
-    )
-    window = C.strip_cr(F.col("_line2"))
     is_download = kind == C.KIND_DOWNLOAD
-    window_ok = is_download & window.rlike(C.WINDOW_PATTERN)
+    is_history = kind == C.KIND_HISTORY
     return per_file.select(
         "file_name",
         *C.file_attributes("file_name"),
         "last_line",
-        F.when(is_download, F.lit(DOWNLOAD_HEADER_LINE))
-        .when(kind == C.KIND_HISTORY, F.lit(HISTORY_HEADER_LINE))
-        .alias("header_line_no"),
-        F.coalesce(C.strip_cr(header) == F.lit(S.HEADER_LINE), F.lit(False)).alias("header_ok"),
-        F.size(F.split(header, ";", -1)).alias("_count"),
-        header.isNull().alias("_no_header"),
-        F.when(window_ok, C.parse_date(F.regexp_extract(window, C.WINDOW_PATTERN, 1))).alias("window_start"),
-        F.when(window_ok, C.parse_date(F.regexp_extract(window, C.WINDOW_PATTERN, 2))).alias("window_end"),
-    ).select(
-        "*",
-        F.when(~F.col("_no_header"), F.col("_count")).cast("int").alias("field_count"),
-    ).drop("_count", "_no_header")
+        F.when(is_download, F.lit(DOWNLOAD_HEADER_LINE)).when(is_history, F.lit(HISTORY_HEADER_LINE)).alias("header_line_no"),
+        F.coalesce(F.when(is_download, F.col("_ok5")).when(is_history, F.col("_ok1")), F.lit(False)).alias("header_ok"),
+        F.when(is_download, F.col("_f5")).when(is_history, F.col("_f1")).cast("int").alias("field_count"),
+        F.when(is_download, F.col("_ws")).alias("window_start"),
+        F.when(is_download, F.col("_we")).alias("window_end"),
+    )
 
 
 def line_roles(lines: DataFrame, catalog: DataFrame | None = None) -> DataFrame:

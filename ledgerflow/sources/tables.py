@@ -7,14 +7,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer input splits than cores.
+
+    A large table arrives in many splits and is left as it is; a table stored
+    as one small file would otherwise run its whole first stage in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = True) -> DataFrame:
     """Read one stored table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return spread(df) if spread_out else df
 
 
-def read_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_ledger(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> DataFrame:
     """The stored booking history of all accounts (23 columns)."""
-    return read_table(spark, tables_dir, "ledger")
+    return read_table(spark, tables_dir, "ledger", spread_out)
 
 
 def read_statement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
