@@ -168,12 +168,16 @@ def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_months_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Category-by-month table per account, in long form: one cell per row.
+    """Category-by-month table per account: one row per account, direction and
+    category, one column per month present (ascending), null where a group
+    has no booking that month.
 
-    The wide form needs one column per month of all accounts together; per
-    account the export writes only its own months.
+    The month list is read first (calendar months, so a bounded list) and
+    passed to ``pivot``, which keeps the pivot a single two-phase aggregation.
     """
-    return X.pivot_cells(REP.monthly_totals(categorized_ledger(spark, tables_dir)))
+    monthly = REP.monthly_totals(categorized_ledger(spark, tables_dir))
+    months = [r["year_month"] for r in _ledger(spark, tables_dir).select(C.year_month().alias("year_month")).distinct().collect()]
+    return REP.monthly_pivot(monthly, months)
 
 
 def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
