@@ -40,7 +40,7 @@ def origin_rank(origin: str | Column = "origin") -> Column:
 # Columns outside the booking key that can still differ between rows tied on
 # origin, batch_seq and line_no; they break such ties so that the survivor is
 # the same on every run (rows equal in all of them are exact repeats).
-TIE_BREAK = ["customer_ref", "mandate_ref", "foreign_fees", "source_amount", "alt_recipient", "order_count", "cheque_count"]
+TIE_BREAK = S.ORDER_TIE_BREAK
 
 
 def stored_order() -> list[Column]:

@@ -154,14 +154,17 @@ def newest_first(df: DataFrame) -> DataFrame:
     """Position of every booking in its account, newest booking day first.
 
     The position is the number of the account's rows on later days plus the
-    row's place within its own day (by batch_seq, then line_no). Only daily
+    row's place within its own day (by batch_seq, then line_no, then the
+    remaining carried columns so that equal positions never depend on the
+    run). Only daily
     row counts are windowed per account, so a large account is never sorted
     in one task; the per-day numbering is partitioned by account and day.
     """
     counts = df.groupBy(*A, "booking_date").agg(F.count(F.lit(1)).alias("_n"))
     later = Window.partitionBy(*A).orderBy(F.col("booking_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*A, "booking_date", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*A, "booking_date").orderBy("batch_seq", "line_no")
+    tie_break = [F.col(c).asc_nulls_first() for c in S.ORDER_TIE_BREAK if c in df.columns]
+    within = Window.partitionBy(*A, "booking_date").orderBy("batch_seq", "line_no", *tie_break)
     numbered = df.withColumn("_within", F.row_number().over(within))
     return numbered.join(offsets, A + ["booking_date"]).select(
         "*", (F.col("_offset") + F.col("_within")).cast("bigint").alias("position")

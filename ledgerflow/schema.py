@@ -94,6 +94,13 @@ BOOKING_KEY = [
 ]
 
 ORDERING = ["batch_seq", "line_no"]
+# Columns that settle rows tied on batch_seq and line_no: first the carried
+# columns outside the booking key, then the rest of the fields, so rows still
+# tied after all of them are exact repeats.
+ORDER_TIE_BREAK = [
+    "customer_ref", "mandate_ref", "foreign_fees", "source_amount", "alt_recipient", "order_count", "cheque_count",
+    "value_date", "booking_type", "counterparty", "purpose", "iban", "bic", "creditor_id", "debit", "credit", "currency",
+]
 LEDGER_COLUMNS = ACCOUNT + FIELDS + ORDERING
 
 DATE_FIELDS = ["booking_date", "value_date"]
