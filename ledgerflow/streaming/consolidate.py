@@ -23,6 +23,7 @@ skips them, and the stream checkpoint records which files were read.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,14 @@ LANDING_SCHEMA = T.StructType(
 
 OUTPUTS = ["added", "rejected_lines", "rejected_files", "file_quality", "daily_deltas", "categorized"]
 
+# The state (keys of stored and added bookings) is laid out by account
+# bucket, so a batch reads only the buckets of the accounts it touches.
+STATE_BUCKETS = 64
+
+
+def account_bucket(buckets: int = STATE_BUCKETS):
+    return F.pmod(F.xxhash64(*A), F.lit(buckets)).cast("int")
+
 
 def _committed(spark: SparkSession, out_dir: str, output: str) -> DataFrame | None:
     """All committed batch results of one output, or None when there are none."""
@@ -62,7 +71,9 @@ def _committed(spark: SparkSession, out_dir: str, output: str) -> DataFrame | No
             done.append(attempt)
     if not done:
         return None
-    return spark.read.parquet(*sorted(done))
+    # each committed attempt is its own (possibly bucket-partitioned) table
+    parts = [spark.read.parquet(p) for p in sorted(done)]
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def current_ledger(spark: SparkSession, stored: DataFrame, out_dir: str) -> DataFrame:
@@ -77,14 +88,24 @@ def current_ledger(spark: SparkSession, stored: DataFrame, out_dir: str) -> Data
 class BatchFolder:
     """``foreachBatch`` handler folding one micro-batch of landed files into the ledger."""
 
-    def __init__(self, stored: DataFrame, out_dir: str, rule_versions: DataFrame | None = None):
+    def __init__(self, stored: DataFrame, out_dir: str, rule_versions: DataFrame | None = None, buckets: int = STATE_BUCKETS):
         self.stored = stored
         self.out_dir = out_dir
         self.rule_versions = rule_versions
+        self.buckets = buckets
+
+    def stored_keys(self, spark: SparkSession) -> DataFrame:
+        """Booking keys of the stored ledger, written once partitioned by account bucket."""
+        return stage(
+            spark, self.out_dir, "stored_keys",
+            lambda: self.stored.select(*M.SAME_BOOKING, account_bucket(self.buckets).alias("bucket")),
+            partition_by=["bucket"],
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         name = f"batch-{batch_id:010d}"
+        self.stored_keys(spark)
         if all(finished_attempt(spark, os.path.join(self.out_dir, o, name)) for o in OUTPUTS):
             return
         files_before = _committed(spark, self.out_dir, "file_quality")
@@ -102,16 +123,19 @@ class BatchFolder:
         # first copy within the batch by arrival, then line
         first = M.deduplicate(bookings, M.SAME_BOOKING, [F.col("arrival_rank").asc(), F.col("line_no").asc()])
         # the ledger state: keys of stored rows and of rows added by earlier
-        # batches, limited to the accounts this batch touches
-        state = self.stored.select(*M.SAME_BOOKING)
+        # batches, read only from the buckets of the accounts this batch
+        # touches (at most `buckets` values) and limited to those accounts
+        touched = [r["bucket"] for r in first.select(account_bucket(self.buckets).alias("bucket")).distinct().collect()]
+        state = self.stored_keys(spark).filter(F.col("bucket").isin(touched)).select(*M.SAME_BOOKING)
         earlier = _committed(spark, self.out_dir, "added")
         if earlier is not None:
-            state = state.unionByName(earlier.select(*M.SAME_BOOKING))
+            state = state.unionByName(earlier.filter(F.col("bucket").isin(touched)).select(*M.SAME_BOOKING))
         state = state.join(first.select(*A).distinct(), A, "left_semi")
         fresh = M.key_join(first, state, M.SAME_BOOKING, "left_anti")
         added = stage(
             spark, self.out_dir, f"added/{name}",
-            lambda: fresh.select(*S.LEDGER_COLUMNS, "file_name", "arrival_rank"),
+            lambda: fresh.select(*S.LEDGER_COLUMNS, "file_name", "arrival_rank", account_bucket(self.buckets).alias("bucket")),
+            partition_by=["bucket"],
         )
         stage(spark, self.out_dir, f"rejected_lines/{name}", lambda: ST.rejected(parsed))
         stage(
