@@ -90,6 +90,22 @@ def append_bookings(ledger: DataFrame | None, history: DataFrame | None, downloa
     return reduce(lambda a, b: a.unionByName(b), parts).select(*APPENDED_COLUMNS)
 
 
+def append_files(ledger: DataFrame | None, files: DataFrame) -> DataFrame:
+    """Stack stored rows with file bookings that already carry their origin.
+
+    ``files`` has the 23 ledger columns plus ``origin`` and ``file_name`` (see
+    :func:`ledgerflow.sources.statements.file_bookings`), so the parsed lines
+    are read once for both file kinds.
+    """
+    parts = [files.select(*APPENDED_COLUMNS)]
+    if ledger is not None:
+        parts.insert(
+            0,
+            ledger.select(*S.LEDGER_COLUMNS, F.lit(S.ORIGIN_LEDGER).alias("origin"), F.lit(None).cast("string").alias("file_name")),
+        )
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def deduplicate(df: DataFrame, keys: list[str] = SAME_BOOKING, order: list[Column] | None = None) -> DataFrame:
     """Keep the first row of each group of equal ``keys`` (nulls equal)."""
     if order is None:

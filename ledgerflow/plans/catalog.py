@@ -360,17 +360,13 @@ def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _appended(spark: SparkSession, d: str, with_ids: bool = False) -> DataFrame:
-    parsed = _parsed(spark, d)
-    ledger = _ledger(spark, d)
-    appended = M.append_bookings(
-        ledger, ST.accepted_bookings(parsed, C.KIND_HISTORY), ST.accepted_bookings(parsed, C.KIND_DOWNLOAD)
-    )
+    """Stored rows and accepted file bookings, with ``row_id`` for stored rows when asked."""
+    files = ST.file_bookings(_parsed(spark, d))
     if not with_ids:
-        return appended
+        return M.append_files(_ledger(spark, d), files)
     ids = T.spread(M.with_row_id(T.read_ledger(spark, d, spread_out=False)))
     stored = ids.select(*S.LEDGER_COLUMNS, F.lit(S.ORIGIN_LEDGER).alias("origin"), F.lit(None).cast("string").alias("file_name"), "row_id")
-    files = appended.filter(F.col("origin") != S.ORIGIN_LEDGER).withColumn("row_id", F.lit(None).cast("string"))
-    return stored.unionByName(files)
+    return stored.unionByName(files.withColumn("row_id", F.lit(None).cast("string")))
 
 
 def append_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:

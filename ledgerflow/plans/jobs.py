@@ -94,20 +94,16 @@ def consolidate(
     tables_dir: str,
     run_dir: str,
     stop_after: str | None = None,
-    file_names: list[str] | None = None,
 ) -> dict[str, DataFrame]:
     """Fold every history and download export into the stored ledger.
 
     Stages: ``parsed`` (every data line with its reason), ``rejected_lines``
     and ``rejected_files`` (quarantine), ``ledger`` (the new ledger version),
     ``audit`` (merge arithmetic per account). Raises when the audit fails.
-    ``file_names`` limits the exports read (the single-download run).
     """
     ledger_path = os.path.join(tables_dir, "ledger.parquet")
     X.refuse_same_path(os.path.join(run_dir, "ledger"), [ledger_path, tables_dir])
     lines = T.read_statement_lines(spark, tables_dir)
-    if file_names is not None:
-        lines = lines.filter(F.col("file_name").isin(file_names))
     catalog = ST.file_catalog(lines)
     parsed = stage(spark, run_dir, "parsed", lambda: ST.parse_data_lines(lines, catalog), stop_after=stop_after)
     rejected_lines = stage(spark, run_dir, "rejected_lines", lambda: ST.rejected(parsed), stop_after=stop_after)
@@ -117,12 +113,7 @@ def consolidate(
         stop_after=stop_after,
     )
     stored = T.read_ledger(spark, tables_dir)
-    if file_names is not None:
-        accounts = catalog.filter(F.col("kind") != C.KIND_UNKNOWN).select(*A).distinct()
-        stored = stored.join(F.broadcast(accounts), A, "left_semi")
-    appended = M.append_bookings(
-        stored, ST.accepted_bookings(parsed, C.KIND_HISTORY), ST.accepted_bookings(parsed, C.KIND_DOWNLOAD)
-    )
+    appended = M.append_files(stored, ST.file_bookings(parsed))
     new_ledger = stage(spark, run_dir, "ledger", lambda: M.consolidate(appended), stop_after=stop_after)
     audit = stage(spark, run_dir, "audit", lambda: M.merge_audit(appended), stop_after=stop_after)
     failed = audit.filter(~F.col("ok")).limit(1).count()
@@ -225,7 +216,7 @@ def upsert_touched_months(spark: SparkSession, tables_dir: str, table_dir: str |
     stored = spark.read.parquet(table_path)
     parsed = ST.parse_data_lines(T.read_statement_lines(spark, tables_dir))
     incoming = sliced(
-        M.append_bookings(None, ST.accepted_bookings(parsed, C.KIND_HISTORY), ST.accepted_bookings(parsed, C.KIND_DOWNLOAD))
+        M.append_files(None, ST.file_bookings(parsed))
     )
     touched = incoming.select(*A, *slice_cols).distinct()
     touched_parts = touched.select(*slice_cols).distinct()

@@ -182,6 +182,17 @@ def accepted_bookings(parsed: DataFrame, kind: str | None = None) -> DataFrame:
     return ok.select(*BOOKING_FILE_COLUMNS)
 
 
+def file_bookings(parsed: DataFrame) -> DataFrame:
+    """Accepted bookings of both file kinds in one pass, marked with their origin.
+
+    origin is ``history`` or ``download``; batch_seq is 0 for history files
+    and the export stamp for downloads.
+    """
+    ok = parsed.filter(F.col("reason").isNull())
+    origin = F.when(F.col("kind") == C.KIND_HISTORY, F.lit(S.ORIGIN_HISTORY)).otherwise(F.lit(S.ORIGIN_DOWNLOAD))
+    return ok.select(*S.ACCOUNT, *S.FIELDS, "batch_seq", "line_no", origin.alias("origin"), "file_name")
+
+
 def rejected(parsed: DataFrame) -> DataFrame:
     """Rejected data lines: file_name, line_no, reason and the stored line."""
     return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")

@@ -6,7 +6,6 @@ import datetime as dt
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from decimal import Decimal
 
 import pandas as pd
 import pytest
