@@ -7,22 +7,33 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer input splits than cores.
+# Bytes of stored (compressed) input per task when a scan has to be spread.
+SPREAD_BYTES = 1 << 20
+
+
+def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES) -> DataFrame:
+    """Spread a scan over more tasks when it has fewer input splits than its size calls for.
 
     A large table arrives in many splits and is left as it is; a table stored
     as one small file would otherwise run its whole first stage in one task.
+    The target is one task per ``bytes_per_task`` of stored input (from the
+    plan's size statistics, no job), never more than the cluster's cores, so
+    tiny tables stay in one partition.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    wanted = max(1, min(cores, size // bytes_per_task))
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
     return df
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = True) -> DataFrame:
-    """Read one stored table ``<tables_dir>/<name>.parquet``."""
+def read_table(
+    spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False, bytes_per_task: int = SPREAD_BYTES
+) -> DataFrame:
+    """Read one stored table ``<tables_dir>/<name>.parquet`` (optionally spread, see :func:`spread`)."""
     df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-    return spread(df) if spread_out else df
+    return spread(df, bytes_per_task) if spread_out else df
 
 
 def read_ledger(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> DataFrame:
@@ -32,7 +43,8 @@ def read_ledger(spark: SparkSession, tables_dir: str, spread_out: bool = True) -
 
 def read_statement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw export files, one row per physical line: file_name, line_no, line."""
-    return read_table(spark, tables_dir, "statement_lines")
+    # parsing costs far more per stored byte than the ledger's aggregations
+    return read_table(spark, tables_dir, "statement_lines", spread_out=True, bytes_per_task=SPREAD_BYTES // 8)
 
 
 def read_statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
