@@ -49,14 +49,22 @@ LANDING_SCHEMA = T.StructType(
 OUTPUTS = ["added", "rejected_lines", "rejected_files", "file_quality", "daily_deltas", "categorized"]
 
 # The state (keys of stored and added bookings) is laid out by account
-# bucket, so a batch reads only the buckets of the accounts it touches.
-STATE_BUCKETS = 64
+# bucket, so a batch reads only the buckets of the accounts it touches; about
+# one bucket per STATE_BUCKET_BYTES of stored ledger, at most MAX_BUCKETS.
+STATE_BUCKET_BYTES = 256 << 20
+MAX_BUCKETS = 4096
 
 
-def account_bucket(buckets: int = STATE_BUCKETS):
+def account_bucket(buckets: int):
     return F.pmod(F.xxhash64(*A), F.lit(buckets)).cast("int")
 
 
+def state_buckets(stored: DataFrame) -> int:
+    """Bucket count for the stored ledger, from its size statistics (no job)."""
+    size = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(1, min(MAX_BUCKETS, size // STATE_BUCKET_BYTES))
+
+
 def _committed(spark: SparkSession, out_dir: str, output: str) -> DataFrame | None:
     """All committed batch results of one output, or None when there are none."""
     jvm = spark.sparkContext._jvm
@@ -88,17 +96,17 @@ def current_ledger(spark: SparkSession, stored: DataFrame, out_dir: str) -> Data
 class BatchFolder:
     """``foreachBatch`` handler folding one micro-batch of landed files into the ledger."""
 
-    def __init__(self, stored: DataFrame, out_dir: str, rule_versions: DataFrame | None = None, buckets: int = STATE_BUCKETS):
+    def __init__(self, stored: DataFrame, out_dir: str, rule_versions: DataFrame | None = None, buckets: int | None = None):
         self.stored = stored
         self.out_dir = out_dir
         self.rule_versions = rule_versions
-        self.buckets = buckets
+        self.buckets = buckets or state_buckets(stored)
 
     def stored_keys(self, spark: SparkSession) -> DataFrame:
         """Booking keys of the stored ledger, written once partitioned by account bucket."""
         return stage(
             spark, self.out_dir, "stored_keys",
-            lambda: self.stored.select(*M.SAME_BOOKING, account_bucket(self.buckets).alias("bucket")),
+            lambda: self.stored.select(*M.SAME_BOOKING, account_bucket(self.buckets).alias("bucket")).repartition("bucket"),
             partition_by=["bucket"],
         )
 
@@ -108,20 +116,35 @@ class BatchFolder:
         self.stored_keys(spark)
         if all(finished_attempt(spark, os.path.join(self.out_dir, o, name)) for o in OUTPUTS):
             return
+        # the batch feeds several outputs; keep it (and the file catalog)
+        # for the duration of this call instead of re-reading the files
+        batch = batch.persist()
+        try:
+            self._fold(spark, batch, name)
+        finally:
+            batch.unpersist()
+
+    def _fold(self, spark: SparkSession, batch: DataFrame, name: str) -> None:
         files_before = _committed(spark, self.out_dir, "file_quality")
         offset = 0 if files_before is None else files_before.count()
         lines = batch.select("file_name", "line_no", "line")
         arrivals = batch.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-        ranked = arrivals.select(
-            "file_name",
-            (F.lit(offset) + F.row_number().over(_arrival_window())).cast("bigint").alias("arrival_rank"),
+        ranked = stage(
+            spark, self.out_dir, f"arrivals/{name}",
+            lambda: arrivals.select(
+                "file_name",
+                (F.lit(offset) + F.row_number().over(_arrival_window())).cast("bigint").alias("arrival_rank"),
+            ),
         )
-        catalog = ST.file_catalog(lines)
+        catalog = stage(spark, self.out_dir, f"files/{name}", lambda: ST.file_catalog(lines))
         parsed = stage(spark, self.out_dir, f"parsed/{name}", lambda: ST.parse_data_lines(lines, catalog))
         bookings = ST.accepted_bookings(parsed).join(ranked, "file_name")
 
         # first copy within the batch by arrival, then line
-        first = M.deduplicate(bookings, M.SAME_BOOKING, [F.col("arrival_rank").asc(), F.col("line_no").asc()])
+        first = stage(
+            spark, self.out_dir, f"first/{name}",
+            lambda: M.deduplicate(bookings, M.SAME_BOOKING, [F.col("arrival_rank").asc(), F.col("line_no").asc()]),
+        )
         # the ledger state: keys of stored rows and of rows added by earlier
         # batches, read only from the buckets of the accounts this batch
         # touches (at most `buckets` values) and limited to those accounts
@@ -134,7 +157,8 @@ class BatchFolder:
         fresh = M.key_join(first, state, M.SAME_BOOKING, "left_anti")
         added = stage(
             spark, self.out_dir, f"added/{name}",
-            lambda: fresh.select(*S.LEDGER_COLUMNS, "file_name", "arrival_rank", account_bucket(self.buckets).alias("bucket")),
+            lambda: fresh.select(*S.LEDGER_COLUMNS, "file_name", "arrival_rank", account_bucket(self.buckets).alias("bucket"))
+            .repartition("bucket"),
             partition_by=["bucket"],
         )
         stage(spark, self.out_dir, f"rejected_lines/{name}", lambda: ST.rejected(parsed))
