@@ -481,3 +481,31 @@ def suggest_categories(categorized: DataFrame) -> DataFrame:
     return targets.join(predicted, ["rule_set", "doc_key"]).select(
         *A, "batch_seq", "line_no", "suggested_category", "confidence"
     )
+
+
+# ---------------------------------------------------------------- changed bank details
+
+
+def counterparty_iban_changes(ledger: DataFrame) -> DataFrame:
+    """Counterparties an account has paid or been paid by under more than one IBAN.
+
+    Counterparties normally keep their IBAN, so a second IBAN for the same
+    name is worth a look (changed bank details, or a payment to a look-alike
+    account). One row per account, counterparty and IBAN: first and last
+    booking day, bookings, and how many IBANs the counterparty has in that
+    account. Rows are aggregated per IBAN before the per-counterparty count.
+    """
+    per_iban = (
+        ledger.filter(F.col("counterparty").isNotNull() & F.col("iban").isNotNull())
+        .groupBy(*A, "counterparty", "iban")
+        .agg(
+            F.min("booking_date").alias("first_date"),
+            F.max("booking_date").alias("last_date"),
+            F.count(F.lit(1)).alias("bookings"),
+        )
+    )
+    counts = per_iban.groupBy(*A, "counterparty").agg(F.count(F.lit(1)).alias("ibans"))
+    return (
+        per_iban.join(counts.filter(F.col("ibans") >= 2), A + ["counterparty"])
+        .select(*A, "counterparty", "iban", "first_date", "last_date", "bookings", "ibans")
+    )

@@ -199,3 +199,30 @@ def category_share(categorized: DataFrame) -> DataFrame:
         "expense",
         F.when(F.col("_total") != 0, F.col("expense").cast("double") / F.col("_total").cast("double")).alias("share"),
     )
+
+
+def category_month_over_month(categorized: DataFrame) -> DataFrame:
+    """Expense per account, category and month, beside the same category's previous month.
+
+    prev_expense is the category's expense in the immediately preceding
+    calendar month (null when it had none) and change the difference. The
+    window runs over monthly totals, never over bookings.
+    """
+    amount = F.coalesce(F.col("amount"), F.lit(0).cast(S.MONEY))
+    monthly = (
+        categorized.filter(F.col("direction") == S.EXPENSE)
+        .groupBy(*A, "category", _month_index().alias("_m"))
+        .agg(C.money_sum(amount).alias("expense"))
+    )
+    w = Window.partitionBy(*A, "category").orderBy("_m")
+    prev_m = F.lag("_m").over(w)
+    prev_e = F.lag("expense").over(w)
+    with_prev = monthly.select("*", F.when(prev_m == F.col("_m") - 1, prev_e).alias("prev_expense"))
+    return with_prev.select(
+        *A,
+        "category",
+        _month_text(F.col("_m")).alias("year_month"),
+        "expense",
+        "prev_expense",
+        (F.col("expense") - F.col("prev_expense")).cast(S.MONEY_SUM).alias("change"),
+    )

@@ -275,6 +275,16 @@ def counterparty_name_matching(spark: SparkSession, tables_dir: str) -> DataFram
     return analytics.name_matching(_ledger(spark, tables_dir))
 
 
+def counterparty_iban_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counterparties an account deals with under more than one IBAN, per IBAN."""
+    return analytics.counterparty_iban_changes(_ledger(spark, tables_dir))
+
+
+def category_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly expense per account and category beside the previous month's."""
+    return REP.category_month_over_month(categorized_ledger(spark, tables_dir))
+
+
 def balance_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast closing balance of each account for the month after its last booking."""
     return analytics.balance_forecast(_ledger(spark, tables_dir), T.read_opening_balances(spark, tables_dir))
