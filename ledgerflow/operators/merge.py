@@ -132,31 +132,28 @@ def key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inn
 def merge_audit(appended: DataFrame) -> DataFrame:
     """Per account: rows in by origin, rows kept and dropped, new rows, and a check.
 
-    kept_rows is the number of booking groups; new_rows the groups whose
-    survivor came from a file. Both come from a partial aggregation over the
-    groups, so no group is ever gathered in one task.
+    One pass over the appended rows: they are aggregated per booking group
+    (map-side combined, so a group holding many rows shrinks before the
+    shuffle) into its counts by origin and its best origin, and the groups
+    are then rolled up per account. kept_rows is the number of groups;
+    new_rows the groups whose survivor came from a file.
     """
-    inputs = appended.groupBy(*S.ACCOUNT).agg(
-        F.count_if(F.col("origin") == S.ORIGIN_LEDGER).alias("ledger_rows"),
-        F.count_if(F.col("origin") == S.ORIGIN_HISTORY).alias("history_rows"),
-        F.count_if(F.col("origin") == S.ORIGIN_DOWNLOAD).alias("download_rows"),
-        F.count(F.lit(1)).alias("_appended"),
+    groups = appended.groupBy(*SAME_BOOKING).agg(
+        F.min(origin_rank()).alias("_best"),
+        F.count_if(F.col("origin") == S.ORIGIN_LEDGER).alias("_l"),
+        F.count_if(F.col("origin") == S.ORIGIN_HISTORY).alias("_h"),
+        F.count_if(F.col("origin") == S.ORIGIN_DOWNLOAD).alias("_d"),
+        F.count(F.lit(1)).alias("_n"),
     )
-    groups = appended.groupBy(*SAME_BOOKING).agg(F.min(origin_rank()).alias("_best"))
-    kept = groups.groupBy(*S.ACCOUNT).agg(
+    out = groups.groupBy(*S.ACCOUNT).agg(
+        F.sum("_l").alias("ledger_rows"),
+        F.sum("_h").alias("history_rows"),
+        F.sum("_d").alias("download_rows"),
+        F.sum("_n").alias("_appended"),
         F.count(F.lit(1)).alias("kept_rows"),
         F.count_if(F.col("_best") > 0).alias("new_rows"),
     )
-    out = inputs.join(kept, S.ACCOUNT, "left").select(
-        *S.ACCOUNT,
-        "ledger_rows",
-        "history_rows",
-        "download_rows",
-        (F.col("ledger_rows") + F.col("history_rows") + F.col("download_rows")).alias("union_rows"),
-        F.coalesce(F.col("kept_rows"), F.lit(0)).cast("bigint").alias("kept_rows"),
-        "new_rows",
-        "_appended",
-    )
+    out = out.withColumn("union_rows", F.col("ledger_rows") + F.col("history_rows") + F.col("download_rows"))
     out = out.withColumn("dropped_rows", F.col("union_rows") - F.col("kept_rows"))
     ok = (
         (F.col("union_rows") == F.col("_appended"))
@@ -213,16 +210,17 @@ def dropped_bookings(appended_with_ids: DataFrame) -> DataFrame:
     )
 
 
-def overlap_status(ledger: DataFrame, history: DataFrame, downloads: DataFrame) -> DataFrame:
+def overlap_status(ledger: DataFrame, files: DataFrame) -> DataFrame:
     """Status of every accepted download booking against what came before it.
 
-    status is the first that applies of ``ledger`` (already stored),
-    ``earlier_file`` (in a history file or an earlier download of the
-    account), ``repeat`` (on an earlier line of the same file) and ``new``.
+    ``files`` are the accepted file bookings with ``origin`` (see
+    :func:`ledgerflow.sources.statements.file_bookings`). status is the first
+    that applies of ``ledger`` (already stored), ``earlier_file`` (in a
+    history file or an earlier download of the account), ``repeat`` (on an
+    earlier line of the same file) and ``new``.
     """
-    file_rows = history.select(*SAME_BOOKING, F.lit(0).cast("bigint").alias("batch_seq")).unionByName(
-        downloads.select(*SAME_BOOKING, "batch_seq")
-    )
+    downloads = files.filter(F.col("origin") == S.ORIGIN_DOWNLOAD).drop("origin")
+    file_rows = files.select(*SAME_BOOKING, "batch_seq")
     seen = (
         ledger.select(*SAME_BOOKING, F.lit(True).alias("_stored"), F.lit(None).cast("bigint").alias("batch_seq"))
         .unionByName(file_rows.select(*SAME_BOOKING, F.lit(False).alias("_stored"), "batch_seq"))
@@ -241,9 +239,9 @@ def overlap_status(ledger: DataFrame, history: DataFrame, downloads: DataFrame)
     return d.select(*downloads.columns, status.alias("status"))
 
 
-def overlap_report(ledger: DataFrame, history: DataFrame, downloads: DataFrame, accepted_downloads: DataFrame) -> DataFrame:
+def overlap_report(ledger: DataFrame, files: DataFrame, accepted_downloads: DataFrame) -> DataFrame:
     """Per accepted download: rows and the count of each overlap status."""
-    st = overlap_status(ledger, history, downloads)
+    st = overlap_status(ledger, files)
     counts = st.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("status") == "ledger").alias("in_ledger"),

@@ -398,12 +398,7 @@ def overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted download: bookings already stored, in earlier files, repeated or new."""
     parsed = _parsed(spark, tables_dir)
     files = _accepted_files(spark, tables_dir).filter(F.col("kind") == C.KIND_DOWNLOAD).select("file_name", *A)
-    return M.overlap_report(
-        _ledger(spark, tables_dir),
-        ST.accepted_bookings(parsed, C.KIND_HISTORY),
-        ST.accepted_bookings(parsed, C.KIND_DOWNLOAD),
-        files,
-    )
+    return M.overlap_report(_ledger(spark, tables_dir), ST.file_bookings(parsed), files)
 
 
 def possible_twin_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
