@@ -193,16 +193,17 @@ def consolidate_one_download(spark: SparkSession, tables_dir: str, file_name: st
     return REP.newest_first(history).select(*S.LEDGER_COLUMNS, "position")
 
 
-def upsert_touched_months(spark: SparkSession, tables_dir: str, table_dir: str | None = None, buckets: int = 4) -> DataFrame:
+def upsert_touched_months(spark: SparkSession, tables_dir: str, buckets: int = 4) -> DataFrame:
     """Merge incoming bookings by rewriting only the ledger slices they touch.
 
-    The ledger table is stored partitioned by month and account bucket. Only
-    partitions holding a touched account-month are overwritten (dynamic
-    partition overwrite); every other partition's files stay in place. Returns
-    one row per touched account-month.
+    The job first lays the stored ledger out as a table partitioned by month
+    and account bucket, in a new folder of its own. Only partitions holding a
+    touched account-month are then overwritten (dynamic partition overwrite);
+    every other partition's files stay in place. No folder the job did not
+    create in this run is ever written to. Returns one row per touched
+    account-month.
     """
-    if table_dir is None:
-        table_dir = new_work_dir(spark, "ledger-table")
+    table_dir = new_work_dir(spark, "ledger-table")
     slice_cols = ["year_month", "bucket"]
 
     def sliced(df: DataFrame) -> DataFrame:
@@ -210,8 +211,7 @@ def upsert_touched_months(spark: SparkSession, tables_dir: str, table_dir: str |
             "bucket", F.pmod(F.xxhash64(*A), F.lit(buckets)).cast("int")
         )
 
-    if finished_attempt(spark, os.path.join(table_dir, "table")) is None:
-        stage(spark, table_dir, "table", lambda: sliced(T.read_ledger(spark, tables_dir)), partition_by=slice_cols)
+    stage(spark, table_dir, "table", lambda: sliced(T.read_ledger(spark, tables_dir)), partition_by=slice_cols)
     table_path = finished_attempt(spark, os.path.join(table_dir, "table"))
     stored = spark.read.parquet(table_path)
     parsed = ST.parse_data_lines(T.read_statement_lines(spark, tables_dir))
