@@ -258,3 +258,64 @@ def test_classifier_held_out_accuracy(spark):
     assert n > 100 and ok / n >= 0.9
     out = catalog.category_classifier(spark, data_dir(ODD))
     assert out.filter((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
+
+
+def _py_category(text, rules):
+    for name, spec in rules.items():
+        if any(k in text for k in spec["Stichworte"]):
+            return name
+    return S.NO_CATEGORY
+
+
+def test_rule_change_impact(spark, ledger_rows):
+    import json
+
+    versions = defaultdict(list)
+    for r in spark.read.parquet(f"{data_dir(ODD)}/rule_files.parquet").collect():
+        versions[r.file_name].append((r.saved_at, r.content))
+    expected = Counter()
+    names = set(versions)
+    for f, vs in versions.items():
+        vs.sort(reverse=True)
+        if len(vs) < 2:
+            continue
+        try:
+            cur, prev = json.loads(vs[0][1]), json.loads(vs[1][1])
+        except ValueError:
+            continue
+        rule_set = f[len("rules_"):-len(".json")]
+        sub = "00" if rule_set == "default" else rule_set
+        if rule_set == "default" and "rules_00.json" in names:
+            continue
+        for r in ledger_rows:
+            if r["sub_account"] != sub:
+                continue
+            text = " | ".join(r[c] if r[c] is not None else "nan" for c in ["booking_type", "counterparty", "purpose"])
+            old, new = _py_category(text, prev), _py_category(text, cur)
+            if old != new:
+                expected[(f, old, new)] += 1
+    got = Counter({(r.file_name, r.old_category, r.new_category): r.bookings for r in catalog.rule_change_impact(spark, data_dir(ODD)).collect()})
+    assert got == expected and expected
+
+
+def test_consolidate_one_download(spark):
+    out = jobs.consolidate_one_download(spark, data_dir(ODD)).collect()
+    accounts = {(r.branch, r.account_no, r.sub_account) for r in out}
+    assert len(accounts) == 1
+    positions = sorted((r.position, r.booking_date) for r in out)
+    assert [p for p, _ in positions] == list(range(1, len(out) + 1))
+    assert [d for _, d in positions] == sorted((d for _, d in positions), reverse=True)
+    keys = [tuple(r[k] for k in S.ACCOUNT + S.BOOKING_KEY) for r in out]
+    assert len(keys) == len(set(keys))
+    stored = spark.read.parquet(f"{data_dir(ODD)}/ledger.parquet").filter(
+        (F.col("branch") == out[0].branch) & (F.col("account_no") == out[0].account_no) & (F.col("sub_account") == out[0].sub_account)
+    )
+    stored_rows = defaultdict(set)
+    for r in stored.collect():
+        stored_rows[tuple(r[k] for k in S.ACCOUNT + S.BOOKING_KEY)].add((r.batch_seq, r.line_no))
+    assert set(stored_rows) <= set(keys)
+    # every stored group keeps one of its stored rows, never the file's copy
+    for r in out:
+        key = tuple(r[k] for k in S.ACCOUNT + S.BOOKING_KEY)
+        if key in stored_rows:
+            assert (r.batch_seq, r.line_no) in stored_rows[key]
