@@ -6,6 +6,7 @@ import datetime as dt
 import re
 import unicodedata
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -319,3 +320,29 @@ def test_consolidate_one_download(spark):
         key = tuple(r[k] for k in S.ACCOUNT + S.BOOKING_KEY)
         if key in stored_rows:
             assert (r.batch_seq, r.line_no) in stored_rows[key]
+
+
+def test_balance_forecast(spark, ledger_rows):
+    opening = {}
+    for r in spark.read.parquet(f"{data_dir(ODD)}/opening_balances.parquet").collect():
+        opening[(r.branch, r.account_no, r.sub_account)] = r.opening_balance
+    monthly = defaultdict(lambda: defaultdict(Decimal))
+    closing = defaultdict(Decimal)
+    for r in ledger_rows:
+        flow = (r["debit"] or Decimal(0)) + (r["credit"] or Decimal(0))
+        m = r["booking_date"].year * 12 + r["booking_date"].month - 1
+        monthly[acct(r)][m] += flow
+        closing[acct(r)] += flow
+    got = {(r.branch, r.account_no, r.sub_account): r for r in catalog.balance_forecast(spark, data_dir(ODD)).collect()}
+    assert set(got) == set(monthly)
+    for a, months in monthly.items():
+        last, first = max(months), min(months)
+        n = min(12, last - first + 1)
+        recent = sum(v for m, v in months.items() if m > last - 12)
+        change = (recent / n).quantize(Decimal("0.01"))
+        close = opening.get(a, Decimal(0)) + closing[a]
+        r = got[a]
+        assert r.closing_balance == close
+        assert abs(r.avg_monthly_change - change) <= Decimal("0.01")
+        assert r.forecast_balance == r.closing_balance + r.avg_monthly_change
+        assert r.forecast_month == f"{(last + 1) // 12:04d}/{(last + 1) % 12 + 1:02d}"
