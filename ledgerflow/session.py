@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the ledger jobs at scale: adaptive execution
 # re-plans joins and coalesces small shuffle partitions at run time, and
@@ -59,3 +59,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes a result to a new folder under the checkpoint root and reads it back.
+
+    Later steps then read it instead of computing it again, column by column,
+    and a lost executor costs no more than the tasks it was running.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
