@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_bpe, jaccard_join, toxicity
+from ledgerflow.llm import byte_bpe, decontamination, jaccard_join, sharding, toxicity
+from ledgerflow.llm import personal_data as personal_data_in
 from ledgerflow.session import checkpoint_root
 from ledgerflow.sources.tables import read_table
 
@@ -41,3 +42,28 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near copies and number of similar documents, for every document."""
     return jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that give away benchmark items, with the items."""
+    return decontamination.benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of the personal data in every document."""
+    found = personal_data_in.personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("found", lambda m: m["kind"] != "context")
+    return found.select("doc_id", *map(number, personal_data_in.KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes."""
+    dealt = sharding.shards(read_table(spark, tables_dir, "documents"), 8)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
