@@ -18,7 +18,7 @@ import base64
 import heapq
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +36,9 @@ APOSTROPHE = ord("'")
 # code points with the Unicode property White_Space
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 TERMINATOR = 0x110000
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 19
 BLOCK = 128
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
 SHORT_PIECE = 64
 NO_PAIR = 1 << 30
 
@@ -148,15 +148,19 @@ class Vocabulary(dict):
         self.first = np.cumsum(self.lengths) - self.lengths
         self.flat = np.frombuffer(b"".join(tokens), np.uint8)
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
-        rank, size = self.ranks.get, len(tokens)
+
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of tokens that joins to a third, as one sorted number, and the rank of the third."""
+        rank, size = self.ranks.get, len(self.lengths)
         joins = {
             a * size + b: whole
             for token, whole in self.ranks.items()
             for cut in range(1, len(token))
             if (a := rank(token[:cut])) is not None and (b := rank(token[cut:])) is not None
         }
-        self.pair_keys = np.array(sorted(joins), np.int64)
-        self.pair_values = np.array([joins[k] for k in self.pair_keys.tolist()], np.int64)
+        keys = np.array(sorted(joins), np.int64)
+        return keys, np.array([joins[k] for k in keys.tolist()], np.int64)
 
     def __missing__(self, piece: str) -> bytes:
         """Long pieces are merged one by one and not kept."""
@@ -220,9 +224,10 @@ class Vocabulary(dict):
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that two neighbouring tokens join to, or NO_PAIR."""
+        known, ranks = self.pairs
         keys = left * len(self.lengths) + right
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == keys, self.pair_values[at], NO_PAIR)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where(known[at] == keys, ranks[at], NO_PAIR)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text."""
@@ -246,13 +251,13 @@ class Vocabulary(dict):
         return out
 
     def offsets(self, ids: bytes) -> bytes:
-        """Byte offset at which each token starts in its text (little-endian uint64)."""
+        """Byte offset at which each token starts in its text (little-endian uint32)."""
         lengths = self.lengths[np.frombuffer(ids, "<u4")]
-        return (np.cumsum(lengths) - lengths).astype("<u8").tobytes()
+        return (np.cumsum(lengths) - lengths).astype("<u4").tobytes()
 
     def decode(self, ids: bytes, offsets: bytes) -> bytes:
         """Bytes of the tokens, each copied to its offset."""
-        tokens, at = np.frombuffer(ids, "<u4"), np.frombuffer(offsets, "<u8").astype(np.int64)
+        tokens, at = np.frombuffer(ids, "<u4"), np.frombuffer(offsets, "<u4").astype(np.int64)
         if not len(tokens):
             return b""
         lengths = self.lengths[tokens]
@@ -287,8 +292,8 @@ def _chunks(texts: list[str]) -> Iterator[list[str]]:
 def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """Replaces the text column by ``token_ids`` and ``token_offsets``.
 
-    Both are packed little-endian arrays (uint32 ids, uint64 byte offsets in
-    the text), so that a corpus of tokens stays compact. Other columns stay;
+    Both are packed little-endian arrays (uint32 ids and byte offsets in the
+    text), so that a corpus of tokens stays compact. Other columns stay;
     columns of the input named like the new ones are replaced.
     """
     name = _share(df, ranks_path)

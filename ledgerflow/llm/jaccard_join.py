@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.llm.shingles import WORDS_PER_SHINGLE, MinHasher, shingles
 from ledgerflow.operators.components import connected_components
@@ -44,13 +45,16 @@ def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL,
 
 
 def sketches(docs: DataFrame, depth: int, trees: int = TREES, size: int = WORDS_PER_SHINGLE) -> DataFrame:
-    """(doc_id, set_key, nodes, shingles): the key of the shingle set, its trie node in each tree, its sorted hashes."""
+    """Replaces ``text`` by the key of its shingle set, its trie node in each tree and its sorted hashes."""
+    others = [c for c in docs.columns if c not in ("text", "set_key", "nodes", "shingles")]
+    source = docs.select(*others, "text")
+    added = [T.StructField("set_key", T.BinaryType()), T.StructField("nodes", T.ArrayType(T.LongType())), T.StructField("shingles", T.BinaryType())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = MinHasher(trees * depth)
         for batch in batches:
             keys, nodes, sets = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(len(others)):
                 own = shingles(text.as_py(), size)
                 if len(own):
                     prefixes = hasher(own).reshape(trees, depth)
@@ -61,10 +65,10 @@ def sketches(docs: DataFrame, depth: int, trees: int = TREES, size: int = WORDS_
                     sets.append(own.tobytes())
                 else:
                     keys.append(None), nodes.append(None), sets.append(None)
-            columns = [batch.column(0), pa.array(keys, pa.binary()), pa.array(nodes, pa.list_(pa.int64())), pa.array(sets, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_key", "nodes", "shingles"])
+            columns = [*batch.columns[: len(others)], pa.array(keys, pa.binary()), pa.array(nodes, pa.list_(pa.int64())), pa.array(sets, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*others, "set_key", "nodes", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, set_key binary, nodes array<long>, shingles binary")
+    return source.mapInArrow(run, T.StructType([*source.select(*others).schema.fields, *added]))
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[tuple]]:
@@ -131,14 +135,12 @@ def _compare(members: list[tuple], threshold: float) -> tuple[np.ndarray, np.nda
     return links, root
 
 
-def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, size: int = WORDS_PER_SHINGLE) -> DataFrame:
-    """(doc_id, class_id, links) for every document.
+def similar_sets(sketched: DataFrame, threshold: float, trees: int = TREES) -> DataFrame:
+    """(set_key, copies, first_doc, linked, component) for every shingle set of stored sketches.
 
-    ``links`` counts the other documents whose similarity reaches the
-    threshold; ``class_id`` is the smallest doc_id among all documents that are
-    connected through links.
+    ``linked`` counts the rows of other sets that reach the threshold,
+    ``component`` names the sets connected through such links.
     """
-    sketched = stored(sketches(docs, prefix_length(threshold), size=size), "sketches")
     told = sketched.filter(F.col("set_key").isNotNull())
     sets = told.groupBy("set_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_doc"), F.first("nodes").alias("nodes"))
     sets = stored(sets, "shingle-sets")
@@ -157,10 +159,10 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, size: int =
     rows = candidates.join(told.select("set_key", "doc_id", "shingles"), ["set_key", "doc_id"]).dropDuplicates(["set_key"])
 
     by_tree = F.map_from_entries(F.transform("met", lambda m: F.struct(m["tree"], m["node"])))
-    trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.coalesce(F.try_element_at("_nodes", t), F.lit(0).cast("long")))
+    by_place = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.coalesce(F.try_element_at("_nodes", t), F.lit(0).cast("long")))
     blocks = F.ceil(F.col("at.n") / BLOCK).cast("int")
     paired = (
-        rows.withColumn("_nodes", by_tree).withColumn("nodes", trees).withColumn("at", F.explode("met"))
+        rows.withColumn("_nodes", by_tree).withColumn("nodes", by_place).withColumn("at", F.explode("met"))
         .withColumn("block", F.pmod(F.xxhash64("set_key"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("at.tree", "at.node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_key", "copies", "nodes", "shingles")
@@ -178,11 +180,21 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, size: int =
     verified = stored(paired.repartition(*group).sortWithinPartitions(*group).mapInArrow(verify, "a binary, links long, b binary"), "links")
     linked = verified.groupBy(F.col("a").alias("set_key")).agg(F.sum("links").alias("linked"))
     components = connected_components(verified.select("a", "b")).withColumnRenamed("node", "set_key")
-    known = sets.select("set_key", "copies", "first_doc").join(linked, "set_key", "left").join(components, "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
-    )
+    known = sets.select("set_key", "copies", "first_doc").join(linked, "set_key", "left").join(components, "set_key", "left")
+    return known.select("set_key", "copies", "first_doc", F.coalesce("linked", F.lit(0)).alias("linked"), F.coalesce("component", "set_key").alias("component"))
+
+
+def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, size: int = WORDS_PER_SHINGLE) -> DataFrame:
+    """(doc_id, class_id, links) for every document.
+
+    ``links`` counts the other documents whose similarity reaches the
+    threshold; ``class_id`` is the smallest doc_id among all documents that are
+    connected through links.
+    """
+    sketched = stored(sketches(docs.select("doc_id", "text"), prefix_length(threshold), size=size), "sketches")
+    known = similar_sets(sketched, threshold)
     classes = known.groupBy("component").agg(F.min("first_doc").alias("class_id"))
-    known = known.join(classes, "component").select("set_key", "class_id", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    known = known.join(classes, "component").select("set_key", "class_id", (F.col("linked") + F.col("copies") - 1).alias("links"))
     return sketched.select("doc_id", "set_key").join(known, "set_key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links")
     )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_bpe, decontamination, jaccard_join, sharding, toxicity
+from ledgerflow.llm import byte_bpe, decontamination, html_text, jaccard_join, paragraph_dedup, sharding, toxicity, vector_search
 from ledgerflow.llm import personal_data as personal_data_in
 from ledgerflow.session import checkpoint_root
 from ledgerflow.sources.tables import read_table
@@ -67,3 +67,21 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes."""
     dealt = sharding.shards(read_table(spark, tables_dir, "documents"), 8)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paragraphs that occur more than once in the documents, with the first occurrence of each."""
+    return paragraph_dedup.repeated_paragraphs(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    checkpoint_root(spark)
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.top_matches(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = read_table(spark, tables_dir, "pages").select("page_id", "url", html_text.main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
