@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pandas as pd
 
-_CACHE: dict[int, dict[str, object]] = {}
+_CACHE: list[tuple[dict, dict[str, object]]] = []
 
 
 class _SetMatcher:
@@ -21,11 +21,13 @@ class _SetMatcher:
 
         best: dict[str, tuple[int, str]] = {}
         self.empty: tuple[int, str] | None = None
+        self.always: set[int] = set()  # priorities of the empty keyword, which every text holds
         # Every keyword keeps the smallest priority it is listed under; for
         # "all matches" queries each (keyword, priority) pair is kept too.
         self.pairs: dict[str, set[int]] = {}
         for priority, keyword, category in rules:
             if keyword == "":
+                self.always.add(priority)
                 if self.empty is None or priority < self.empty[0]:
                     self.empty = (priority, category)
                 continue
@@ -52,7 +54,7 @@ class _SetMatcher:
 
     def priorities(self, text: str) -> list[int]:
         """Distinct priorities of all keywords found in text, ascending."""
-        found = set() if self.empty is None else {self.empty[0]}
+        found = set(self.always)
         if self.automaton is not None:
             for _, (_priority, _category, keyword) in self.automaton.iter(text):
                 found.update(self.pairs[keyword])
@@ -60,11 +62,10 @@ class _SetMatcher:
 
 
 def _matchers(table: dict[str, list[tuple[int, str, str]]]) -> dict[str, object]:
-    key = id(table)
-    if key not in _CACHE:
-        _CACHE.clear()
-        _CACHE[key] = {rule_set: _SetMatcher(rules) for rule_set, rules in table.items()}
-    return _CACHE[key]
+    """Automata of a rule table; the last table is kept with them, so a new one is never taken for it."""
+    if not _CACHE or _CACHE[0][0] is not table:
+        _CACHE[:] = [(table, {rule_set: _SetMatcher(rules) for rule_set, rules in table.items()})]
+    return _CACHE[0][1]
 
 
 def first_match_by_set(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schema as S
 from ledgerflow.functions import columns as C
 from ledgerflow.functions import text as TX
-from ledgerflow.session import checkpoint_root
+from ledgerflow.operators.components import connected_components
 
 A = S.ACCOUNT
 
@@ -160,34 +160,6 @@ def transfer_pairs(ledger: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- graphs
 
 
-def _components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest counterparty label of the component of every node.
-
-    ``edges`` holds distinct (counterparty, iban) pairs. Labels start as the
-    counterparty text itself and spread as minima through the IBANs until no
-    label changes. Each round is two aggregations and a join; lineage is cut
-    with a reliable checkpoint of the (small) label table every round.
-    """
-    checkpoint_root(edges.sparkSession)
-    labels = edges.select(F.col("counterparty").alias("node"), F.col("counterparty").alias("label")).distinct()
-    for _ in range(max_rounds):
-        iban_label = edges.join(labels.withColumnRenamed("node", "counterparty"), "counterparty").groupBy("iban").agg(
-            F.min("label").alias("label")
-        )
-        new = (
-            edges.join(iban_label, "iban")
-            .groupBy("counterparty")
-            .agg(F.min("label").alias("label"))
-            .select(F.col("counterparty").alias("node"), "label")
-        )
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") < F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def counterparty_groups(ledger: DataFrame) -> DataFrame:
     """Counterparty texts linked through shared IBANs, over any number of hops.
 
@@ -196,7 +168,9 @@ def counterparty_groups(ledger: DataFrame) -> DataFrame:
     Counterparties never seen with an IBAN form groups of their own.
     """
     edges = ledger.filter(F.col("counterparty").isNotNull() & F.col("iban").isNotNull()).select("counterparty", "iban").distinct()
-    labels = _components(edges)
+    # names and IBANs are the nodes; their first letter keeps them apart and sorts names first
+    linked = edges.select(F.concat(F.lit("a"), "counterparty").alias("a"), F.concat(F.lit("b"), "iban").alias("b"))
+    labels = connected_components(linked).filter("node < 'b'").select(F.expr("substring(node, 2)").alias("node"), F.expr("substring(component, 2)").alias("label"))
     names = ledger.filter(F.col("counterparty").isNotNull()).select("counterparty").distinct()
     named = names.join(labels.withColumnRenamed("node", "counterparty"), "counterparty", "left").select(
         "counterparty", F.coalesce(F.col("label"), F.col("counterparty")).alias("group_id")
@@ -224,7 +198,7 @@ def name_matching(ledger: DataFrame) -> DataFrame:
     keyed = spellings.withColumn("match_key", key).filter(F.col("match_key") != "")
     groups = keyed.groupBy("match_key").agg(
         F.count(F.lit(1)).alias("variants"),
-        F.max_by("counterparty", F.struct(F.col("bookings"), F.lit(0) - F.length("counterparty"))).alias("canonical_name"),
+        F.max_by("counterparty", F.struct(F.col("bookings"), F.lit(0) - F.length("counterparty"), "counterparty")).alias("canonical_name"),
     ).filter(F.col("variants") >= 2)
     return keyed.join(groups, "match_key").select(
         "counterparty", "match_key", "canonical_name", F.col("variants").cast("bigint"), F.col("bookings").cast("bigint")
@@ -471,14 +445,15 @@ def suggest_categories(categorized: DataFrame) -> DataFrame:
     """A suggested category for every `no cat.` booking of a sub-account with rules.
 
     Trained on the rule-categorized bookings of the same rule set; identical
-    feature sets are scored once and joined back to their bookings.
+    feature sets are scored once and joined back to their bookings. Rule sets
+    without any categorized booking have nothing to suggest: null.
     """
     rows = _documents(categorized.filter(F.col("rule_set").isNotNull()))
     labeled = rows.filter(F.col("category").isNotNull() & (F.col("category") != S.NO_CATEGORY)).select("rule_set", "category", "tokens")
     targets = rows.filter(F.col("category") == S.NO_CATEGORY)
     docs = targets.select("rule_set", "doc_key", "tokens").dropDuplicates(["rule_set", "doc_key"])
     predicted = predict_categories(train_category_model(labeled), docs)
-    return targets.join(predicted, ["rule_set", "doc_key"]).select(
+    return targets.join(predicted, ["rule_set", "doc_key"], "left").select(
         *A, "batch_seq", "line_no", "suggested_category", "confidence"
     )
 

@@ -38,11 +38,6 @@ from ledgerflow.sources import rules as R
 AUTOMATON_MIN_KEYWORDS = 200
 # Largest packed rule table that is broadcast to every task.
 RULES_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-# Largest rule table that is shipped to Python workers for the automaton.
-AUTOMATON_RULES_LIMIT_BYTES = 256 * 1024 * 1024
-
-
-MAX_RULE_ROWS = 1_000_000
 
 
 @dataclass
@@ -114,11 +109,8 @@ class RuleConfig:
 
 
 def collect_rules(rules: DataFrame) -> list:
-    """Rule rows with a keyword, collected to the driver with a hard row bound."""
-    rows = rules.filter(F.col("keyword").isNotNull()).select("rule_set", "priority", "keyword", "category").limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"more than {MAX_RULE_ROWS} rule keywords")
-    return rows
+    """Rule rows with a keyword; rules are configuration that people write, one file for each two-digit sub-account."""
+    return rules.filter(F.col("keyword").isNotNull()).select("rule_set", "priority", "keyword", "category").collect()
 
 
 def first_category(text: Column, packed: Column) -> Column:
@@ -138,8 +130,6 @@ def all_priorities(text: Column, packed: Column) -> Column:
 
 def _automaton_udf(spark, config: RuleConfig, all_matches: bool):
     """A pandas UDF (rule_set, text) backed by Aho-Corasick automata of the config's rule sets."""
-    if config.size_bytes() > AUTOMATON_RULES_LIMIT_BYTES:
-        raise ValueError("rule tables exceed the automaton limit")
     shared = spark.sparkContext.broadcast(config.rules)
     if all_matches:
 
@@ -160,17 +150,29 @@ def _automaton_udf(spark, config: RuleConfig, all_matches: bool):
     return match_first
 
 
-def _method(config: RuleConfig, method: str) -> str:
-    if method == "auto":
-        return "automaton" if config.largest_set() > AUTOMATON_MIN_KEYWORDS else "array"
-    if method not in ("array", "automaton"):
+def _large_sets(config: RuleConfig, method: str) -> list[str]:
+    """Rule sets matched with automata; both matchers give the same result."""
+    least = {"auto": AUTOMATON_MIN_KEYWORDS, "array": float("inf"), "automaton": -1}
+    if method not in least:
         raise ValueError(f"unknown method {method!r}")
-    return method
+    return [name for name, entries in config.rules.items() if len(entries) > least[method]]
+
+
+def _attach(bookings: DataFrame, config: RuleConfig, key_col: str, large: list[str]) -> DataFrame:
+    """Bookings with status and rule set, and the packed keywords of the sets that are matched in the JVM."""
+    small = RuleConfig(config.directory, {name: entries for name, entries in config.rules.items() if name not in large})
+    return bookings.join(small.directory_frame(bookings.sparkSession, key_col, with_rules=True), key_col, "left")
 
 
-def _attach(bookings: DataFrame, config: RuleConfig, key_col: str, with_rules: bool) -> DataFrame:
-    side = config.directory_frame(bookings.sparkSession, key_col, with_rules)
-    return bookings.join(side, key_col, "left")
+def _found(joined: DataFrame, config: RuleConfig, text_col: str, large: list[str], all_matches: bool) -> Column:
+    """Matches of every booking by the matcher of its own rule set; Python sees only the texts of large sets."""
+    text = F.col(text_col)
+    found = (all_priorities if all_matches else first_category)(text, F.col("rules"))
+    if not large:
+        return found
+    is_large = F.col("rule_set").isin(large)
+    by_automaton = _automaton_udf(joined.sparkSession, config, all_matches)(F.when(is_large, F.col("rule_set")), F.when(is_large, text))
+    return F.when(is_large, by_automaton).otherwise(found)
 
 
 def categorize(
@@ -186,12 +188,9 @@ def categorize(
     file is malformed get null. The rule side is a small broadcast table, so
     the bookings are never shuffled.
     """
-    method = _method(config, method)
-    joined = _attach(bookings, config, key_col, with_rules=method == "array")
-    if method == "array":
-        found = first_category(F.col(text_col), F.col("rules"))
-    else:
-        found = _automaton_udf(bookings.sparkSession, config, all_matches=False)(F.col("rule_set"), F.col(text_col))
+    large = _large_sets(config, method)
+    joined = _attach(bookings, config, key_col, large)
+    found = _found(joined, config, text_col, large, all_matches=False)
     category = F.when(F.col("status") == R.STATUS_MALFORMED, F.lit(None).cast("string")).otherwise(
         F.when(F.col("rule_set").isNull(), F.lit(S.NO_CATEGORY)).otherwise(F.coalesce(found, F.lit(S.NO_CATEGORY)))
     )
@@ -206,12 +205,9 @@ def matched_priorities(
     method: str = "auto",
 ) -> DataFrame:
     """Add ``status``, ``rule_set`` and ``matched``: every priority whose keyword occurs in the text."""
-    method = _method(config, method)
-    joined = _attach(bookings, config, key_col, with_rules=method == "array")
-    if method == "array":
-        found = all_priorities(F.col(text_col), F.col("rules"))
-    else:
-        found = _automaton_udf(bookings.sparkSession, config, all_matches=True)(F.col("rule_set"), F.col(text_col))
+    large = _large_sets(config, method)
+    joined = _attach(bookings, config, key_col, large)
+    found = _found(joined, config, text_col, large, all_matches=True)
     return joined.select(*bookings.columns, "status", "rule_set", found.alias("matched"))
 
 

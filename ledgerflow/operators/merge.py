@@ -129,14 +129,16 @@ def key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inn
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-def merge_audit(appended: DataFrame) -> DataFrame:
+def merge_audit(appended: DataFrame, written: DataFrame | None = None) -> DataFrame:
     """Per account: rows in by origin, rows kept and dropped, new rows, and a check.
 
     One pass over the appended rows: they are aggregated per booking group
     (map-side combined, so a group holding many rows shrinks before the
     shuffle) into its counts by origin and its best origin, and the groups
-    are then rolled up per account. kept_rows is the number of groups;
-    new_rows the groups whose survivor came from a file.
+    are then rolled up per account. kept_rows counts the account's rows in the
+    written ledger (without one: the groups, of which each leaves one row);
+    the check fails where they are not as many as the groups. new_rows are the
+    groups whose survivor came from a file.
     """
     groups = appended.groupBy(*SAME_BOOKING).agg(
         F.min(origin_rank()).alias("_best"),
@@ -150,14 +152,19 @@ def merge_audit(appended: DataFrame) -> DataFrame:
         F.sum("_h").alias("history_rows"),
         F.sum("_d").alias("download_rows"),
         F.sum("_n").alias("_appended"),
-        F.count(F.lit(1)).alias("kept_rows"),
+        F.count(F.lit(1)).alias("_groups"),
         F.count_if(F.col("_best") > 0).alias("new_rows"),
     )
+    if written is None:
+        out = out.withColumn("kept_rows", F.col("_groups"))
+    else:
+        kept = written.groupBy(*S.ACCOUNT).agg(F.count(F.lit(1)).alias("_kept"))
+        out = key_join(out, kept, S.ACCOUNT, "left").withColumn("kept_rows", F.coalesce("_kept", F.lit(0)))
     out = out.withColumn("union_rows", F.col("ledger_rows") + F.col("history_rows") + F.col("download_rows"))
     out = out.withColumn("dropped_rows", F.col("union_rows") - F.col("kept_rows"))
     ok = (
         (F.col("union_rows") == F.col("_appended"))
-        & (F.col("kept_rows") + F.col("dropped_rows") == F.col("union_rows"))
+        & (F.col("kept_rows") == F.col("_groups"))
         & (F.col("kept_rows") <= F.col("union_rows"))
         & (F.col("new_rows") <= F.col("kept_rows"))
         & (F.col("kept_rows") >= F.when(F.col("union_rows") > 0, F.lit(1)).otherwise(F.lit(0)))

@@ -115,7 +115,7 @@ def consolidate(
     stored = T.read_ledger(spark, tables_dir)
     appended = M.append_files(stored, ST.file_bookings(parsed))
     new_ledger = stage(spark, run_dir, "ledger", lambda: M.consolidate(appended), stop_after=stop_after)
-    audit = stage(spark, run_dir, "audit", lambda: M.merge_audit(appended), stop_after=stop_after)
+    audit = stage(spark, run_dir, "audit", lambda: M.merge_audit(appended, new_ledger), stop_after=stop_after)
     failed = audit.filter(~F.col("ok")).limit(1).count()
     if failed:
         raise RuntimeError("merge audit failed: kept plus dropped rows differ from the input rows")
@@ -187,76 +187,45 @@ def consolidate_one_download(spark: SparkSession, tables_dir: str, file_name: st
     for name, rows in [("stored", stored), ("download", download), ("result", history)]:
         stage(spark, run, f"profile_{name}", lambda rows=rows: REP.profile(rows))
         stage(spark, run, f"daily_totals_{name}", lambda rows=rows: REP.daily_totals(rows))
-    audit = stage(spark, run, "audit", lambda: M.merge_audit(appended))
+    audit = stage(spark, run, "audit", lambda: M.merge_audit(appended, history))
     if audit.filter(~F.col("ok")).limit(1).count():
         raise RuntimeError("merge audit failed")
     return REP.newest_first(history).select(*S.LEDGER_COLUMNS, "position")
 
 
-def upsert_touched_months(spark: SparkSession, tables_dir: str, buckets: int = 4) -> DataFrame:
-    """Merge incoming bookings by rewriting only the ledger slices they touch.
+def upsert_touched_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge incoming bookings by rewriting only the account-months they touch.
 
-    The job first lays the stored ledger out as a table partitioned by month
-    and account bucket, in a new folder of its own. Only partitions holding a
-    touched account-month are then overwritten (dynamic partition overwrite);
-    every other partition's files stay in place. No folder the job did not
-    create in this run is ever written to. Returns one row per touched
-    account-month.
+    The run folder gets the touched account-months and their merged rows; the
+    stored ledger's files stay as they are, and :func:`with_rewritten_months`
+    reads both together. Returns one row per touched account-month.
     """
-    table_dir = new_work_dir(spark, "ledger-table")
-    slice_cols = ["year_month", "bucket"]
-
-    def sliced(df: DataFrame) -> DataFrame:
-        return df.withColumn("year_month", C.year_month()).withColumn(
-            "bucket", F.pmod(F.xxhash64(*A), F.lit(buckets)).cast("int")
-        )
-
-    stage(spark, table_dir, "table", lambda: sliced(T.read_ledger(spark, tables_dir)), partition_by=slice_cols)
-    table_path = finished_attempt(spark, os.path.join(table_dir, "table"))
-    stored = spark.read.parquet(table_path)
-    parsed = ST.parse_data_lines(T.read_statement_lines(spark, tables_dir))
-    incoming = sliced(
-        M.append_files(None, ST.file_bookings(parsed))
-    )
-    touched = incoming.select(*A, *slice_cols).distinct()
-    touched_parts = touched.select(*slice_cols).distinct()
-    stored_part = stored.join(touched_parts, slice_cols, "left_semi")
-    appended = stored_part.drop(*slice_cols).select(
-        *S.LEDGER_COLUMNS, F.lit(S.ORIGIN_LEDGER).alias("origin"), F.lit(None).cast("string").alias("file_name")
-    ).unionByName(incoming.drop(*slice_cols))
-    rewritten = stage(spark, table_dir, "rewrite", lambda: sliced(M.deduplicate(appended, M.SAME_BOOKING, M.survivor_order())))
-    before = stage(
-        spark, table_dir, "slices_before",
-        lambda: sliced(appended)
-        .join(touched, A + slice_cols, "left_semi")
-        .groupBy(*A, "year_month")
-        .agg(
-            F.count_if(F.col("origin") == S.ORIGIN_LEDGER).alias("stored_rows"),
-            F.count_if(F.col("origin") != S.ORIGIN_LEDGER).alias("incoming_rows"),
-        ),
-    )
-    after = (
-        rewritten.join(touched, A + slice_cols, "left_semi")
-        .groupBy(*A, "year_month")
-        .agg(F.count(F.lit(1)).alias("rows_after"), F.count_if(F.col("origin") != S.ORIGIN_LEDGER).alias("added"))
-    )
-    report = stage(
-        spark, table_dir, "report",
-        lambda: before.join(after, A + ["year_month"], "left").select(
-            *A, "year_month",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["stored_rows", "incoming_rows", "rows_after", "added"]],
-        ),
-    )
-    # Only now, with the new slices and the report safely written elsewhere,
-    # the touched partitions of the table are replaced.
-    (
-        rewritten.select(*S.LEDGER_COLUMNS, *slice_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*slice_cols)
-        .parquet(table_path)
+    return touched_months(spark, tables_dir, new_work_dir(spark, "touched-months"))["report"]
+
+
+def touched_months(spark: SparkSession, tables_dir: str, run_dir: str) -> dict[str, DataFrame]:
+    """The stages of :func:`upsert_touched_months`: ``touched``, ``slices`` (merged rows) and ``report``."""
+    month = [*A, "year_month"]
+    parsed = stage(spark, run_dir, "parsed", lambda: ST.parse_data_lines(T.read_statement_lines(spark, tables_dir)))
+    incoming = M.append_files(None, ST.file_bookings(parsed)).withColumn("year_month", C.year_month())
+    touched = stage(spark, run_dir, "touched", lambda: incoming.select(*month).distinct())
+    stored = T.read_ledger(spark, tables_dir).withColumn("year_month", C.year_month())
+    stored = M.key_join(stored, touched, month, "left_semi").select(
+        *S.LEDGER_COLUMNS, F.lit(S.ORIGIN_LEDGER).alias("origin"), F.lit(None).cast("string").alias("file_name"), "year_month"
     )
-    return report
+    appended = stored.unionByName(incoming)
+    slices = stage(spark, run_dir, "slices", lambda: M.deduplicate(appended, M.SAME_BOOKING, M.survivor_order()))
+    from_ledger = F.col("origin") == S.ORIGIN_LEDGER
+    before = appended.groupBy(*month).agg(F.count_if(from_ledger).alias("stored_rows"), F.count_if(~from_ledger).alias("incoming_rows"))
+    after = slices.groupBy(*month).agg(F.count(F.lit(1)).alias("rows_after"), F.count_if(~from_ledger).alias("added"))
+    report = stage(spark, run_dir, "report", lambda: M.key_join(before, after, month, "left").select(*month, "stored_rows", "incoming_rows", "rows_after", "added"))
+    return {"touched": touched, "slices": slices, "report": report}
+
+
+def with_rewritten_months(ledger: DataFrame, touched: DataFrame, slices: DataFrame) -> DataFrame:
+    """The ledger as it stands after an upsert: stored rows of untouched account-months, merged rows of the others."""
+    untouched = M.key_join(ledger.withColumn("year_month", C.year_month()), touched, [*A, "year_month"], "left_anti")
+    return untouched.select(*S.LEDGER_COLUMNS).unionByName(slices.select(*S.LEDGER_COLUMNS))
 
 
 # ---------------------------------------------------------------- categorization and reports

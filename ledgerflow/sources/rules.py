@@ -23,6 +23,15 @@ RULE_FILE_NAME = r"\Arules_(.+)\.json\z"
 DEFAULT_SET = "default"
 FALLBACK_SUB_ACCOUNT = "00"
 
+# Shape of a rule file once every JSON string is emptied: one object of
+# categories, whose members are plain values or lists of strings.
+JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_S = "[ \\t\\r\\n]*+"
+_VALUE = rf"(?:\"\"|true|false|null|-?[0-9]++(?:\.[0-9]++)?|\[{_S}(?:\"\"{_S}(?:,{_S}\"\"{_S})*+)?\])"
+_MEMBER = rf"\"\"{_S}:{_S}{_VALUE}{_S}"
+_CATEGORY = rf"\"\"{_S}:{_S}\{{{_S}(?:{_MEMBER}(?:,{_S}{_MEMBER})*+)?\}}{_S}"
+FILE_SHAPE = rf"\A{_S}\{{{_S}(?:{_CATEGORY}(?:,{_S}{_CATEGORY})*+)?\}}{_S}\z"
+
 STATUS_OWN = "own"
 STATUS_DEFAULT = "default"
 STATUS_MALFORMED = "malformed"
@@ -52,8 +61,10 @@ def _parsed(df: DataFrame, content: str = "content") -> DataFrame:
         & v["Stichworte"].isNotNull()
         & F.forall(v["Stichworte"], lambda k: k.isNotNull()),
     )
+    strict = F.regexp_replace(F.col(content), JSON_STRING, '""').rlike(FILE_SHAPE)
     valid = (
-        F.col("_keys").isNotNull()
+        strict
+        & F.col("_keys").isNotNull()
         & F.col("_map").isNotNull()
         & (F.size(F.map_keys(F.col("_map"))) == F.size(F.col("_keys")))
         & well_typed

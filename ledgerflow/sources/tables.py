@@ -14,18 +14,18 @@ SPREAD_BYTES = 1 << 20
 def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES) -> DataFrame:
     """Spread a scan over more tasks when it has fewer input splits than its size calls for.
 
-    A large table arrives in many splits and is left as it is; a table stored
-    as one small file would otherwise run its whole first stage in one task.
+    A table that arrives in several splits is left as it is, so a large one is
+    never shuffled for this; a table stored as one small file would otherwise run its whole first stage in one task.
     The target is one task per ``bytes_per_task`` of stored input (from the
     plan's size statistics, no job), never more than the cluster's cores, so
     tiny tables stay in one partition.
     """
+    if df.rdd.getNumPartitions() > 1:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     wanted = max(1, min(cores, size // bytes_per_task))
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
+    return df.repartition(wanted) if wanted > 1 else df
 
 
 def read_table(

@@ -100,7 +100,10 @@ class BatchFolder:
         self.stored = stored
         self.out_dir = out_dir
         self.rule_versions = rule_versions
-        self.buckets = buckets or state_buckets(stored)
+        # the layout is fixed by the first run: a restart reads it back, whatever size the ledger has by then
+        spark = stored.sparkSession
+        layout = stage(spark, out_dir, "layout", lambda: spark.range(1).select(F.lit(buckets or state_buckets(stored)).alias("buckets")))
+        self.buckets = layout.first()["buckets"]
 
     def stored_keys(self, spark: SparkSession) -> DataFrame:
         """Booking keys of the stored ledger, written once partitioned by account bucket."""
