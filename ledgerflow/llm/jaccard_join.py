@@ -21,11 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.shingles import WORDS_PER_SHINGLE, MinHasher, shingles
+from ledgerflow.llm.shingles import WORDS_PER_SHINGLE, MinHasher, mix, shingles
 from ledgerflow.operators.components import connected_components
 from ledgerflow.session import stored
 
@@ -34,6 +35,7 @@ TREES = 16
 LONGEST_PREFIX = 8
 RECALL = 0.999
 BLOCK = 256
+PIECE_BYTES = 1 << 18  # text that is hashed at once
 
 
 def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL, longest: int = LONGEST_PREFIX) -> int:
@@ -44,6 +46,15 @@ def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL,
     return length
 
 
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose texts (the last column) have about PIECE_BYTES together; a longer text is a piece of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.columns[-1]), 0).to_numpy(zero_copy_only=False).astype(int))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // PIECE_BYTES)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            yield batch.slice(a, b - a)
+
+
 def sketches(docs: DataFrame, depth: int, trees: int = TREES, size: int = WORDS_PER_SHINGLE) -> DataFrame:
     """Replaces ``text`` by the key of its shingle set, its trie node in each tree and its sorted hashes."""
     others = [c for c in docs.columns if c not in ("text", "set_key", "nodes", "shingles")]
@@ -52,20 +63,24 @@ def sketches(docs: DataFrame, depth: int, trees: int = TREES, size: int = WORDS_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = MinHasher(trees * depth)
-        for batch in batches:
-            keys, nodes, sets = [], [], []
-            for text in batch.column(len(others)):
-                own = shingles(text.as_py(), size)
-                if len(own):
-                    prefixes = hasher(own).reshape(trees, depth)
-                    digests = [hashlib.blake2b(bytes([t]) + p.tobytes(), digest_size=8).digest() for t, p in enumerate(prefixes)]
-                    own = np.unique((own >> np.uint64(32)).astype("<u4"))
-                    keys.append(hashlib.md5(own.tobytes(), usedforsecurity=False).digest())
-                    nodes.append(np.frombuffer(b"".join(digests), "<i8"))
-                    sets.append(own.tobytes())
-                else:
-                    keys.append(None), nodes.append(None), sets.append(None)
-            columns = [*batch.columns[: len(others)], pa.array(keys, pa.binary()), pa.array(nodes, pa.list_(pa.int64())), pa.array(sets, pa.binary())]
+        for piece in (p for batch in batches for p in _pieces(batch)):
+            hashes, number = shingles(piece.columns[-1].to_pylist(), size)
+            told = np.flatnonzero(number)
+            keys, nodes, sets = ([None] * len(number) for _ in range(3))
+            if len(told):
+                prefixes = hasher(hashes, (np.cumsum(number) - number)[told]).reshape(len(told), trees, depth).astype(np.uint64)
+                node = np.broadcast_to(np.arange(1, trees + 1, dtype=np.uint64), prefixes.shape[:2])
+                for level in range(depth):
+                    node = mix(mix(node) ^ prefixes[:, :, level])
+                owner = np.repeat(np.arange(len(number), dtype=np.uint64), number)
+                distinct = np.unique(owner << np.uint64(32) | hashes >> np.uint64(32))
+                ends = np.cumsum(np.bincount((distinct >> np.uint64(32)).astype(int), minlength=len(number)))
+                short = distinct.astype("<u4")
+                for i, own in zip(told, node.view(np.int64)):
+                    sets[i] = short[ends[i - 1] if i else 0 : ends[i]].tobytes()
+                    keys[i] = hashlib.md5(sets[i], usedforsecurity=False).digest()
+                    nodes[i] = own
+            columns = [*piece.columns[: len(others)], pa.array(keys, pa.binary()), pa.array(nodes, pa.list_(pa.int64())), pa.array(sets, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=[*others, "set_key", "nodes", "shingles"])
 
     return source.mapInArrow(run, T.StructType([*source.select(*others).schema.fields, *added]))

@@ -29,19 +29,23 @@ def word_hashes(words: list[str]) -> np.ndarray:
     return mix(sums[stops] - sums[starts] + _ODD)
 
 
-def shingles(text: str | None, size: int = WORDS_PER_SHINGLE) -> np.ndarray:
-    """Sorted distinct hashes of every run of ``size`` lower-cased words.
+def shingles(texts: list[str | None], size: int = WORDS_PER_SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``size`` lower-cased words, text after text, and how many each text has.
 
     A text with fewer words is one shingle; a text without words has none.
     """
-    words = word_hashes((text or "").lower().split())
-    if not len(words):
-        return words
-    size = min(size, len(words))
-    rows = words[: len(words) - size + 1].copy()
+    split = [(text or "").lower().split() for text in texts]
+    words = word_hashes([word for own in split for word in own])
+    length = np.array([len(own) for own in split], int)
+    width = np.minimum(length, size)
+    number = np.where(length > 0, length - width + 1, 0)
+    at = np.arange(number.sum()) + np.repeat((np.cumsum(length) - length) - (np.cumsum(number) - number), number)
+    width = np.repeat(width, number)
+    rows = words[at]
     for k in range(1, size):
-        rows = rows * _ODD + words[k : len(words) - size + 1 + k]
-    return np.unique(mix(rows))
+        longer = rows * _ODD + words[np.minimum(at + k, len(words) - 1)]
+        rows = np.where(width > k, longer, rows)
+    return mix(rows), number
 
 
 class MinHasher:
@@ -49,13 +53,10 @@ class MinHasher:
 
     def __init__(self, count: int, seed: int = 7):
         random = np.random.default_rng(seed)
-        self.factors = random.integers(1, 1 << 32, (count, 1), np.uint32) | np.uint32(1)
-        self.terms = random.integers(0, 1 << 32, (count, 1), np.uint32)
+        self.factors = random.integers(1, 1 << 32, count, np.uint32) | np.uint32(1)
+        self.terms = random.integers(0, 1 << 32, count, np.uint32)
 
-    def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        """Signature of a non-empty set of hashes."""
-        least = np.full(len(self.factors), 0xFFFFFFFF, np.uint32)
+    def __call__(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Signatures, one row each, of the non-empty sets of hashes that begin at ``starts``."""
         folded = (hashes ^ (hashes >> np.uint64(32))).astype(np.uint32)
-        for a in range(0, len(folded), 4096):
-            np.minimum(least, (folded[a : a + 4096] * self.factors + self.terms).min(axis=1), out=least)
-        return least
+        return np.stack([np.minimum.reduceat(folded * a + b, starts) for a, b in zip(self.factors, self.terms)], axis=1)

@@ -14,7 +14,6 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import byte_bpe, decontamination, html_text, jaccard_join, paragraph_dedup, personal_data, sharding, toxicity
-from ledgerflow.llm.shingles import shingles
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANDOM = np.random.default_rng(5)
@@ -45,7 +44,8 @@ def near_copies():
 
 
 def test_similar_documents_match_all_pairs(spark, near_copies):
-    sets = [set(shingles(t).tolist()) for t in near_copies]
+    words = [(t or "").split() for t in near_copies]
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in words]
     links = [sum(i != j and bool(a & b) and len(a & b) / len(a | b) >= 0.8 for j, b in enumerate(sets)) for i, a in enumerate(sets)]
     got = {r.doc_id: r for r in jaccard_join.similar_documents(documents(spark, near_copies, extra=True)).collect()}
     assert [got[i].links for i in range(len(near_copies))] == links
