@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.llm.shingles import WORDS_PER_SHINGLE, MinHasher, mix, shingles
 from ledgerflow.operators.components import connected_components
+from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.session import stored
 
 THRESHOLD = 0.8
@@ -36,6 +37,8 @@ LONGEST_PREFIX = 8
 RECALL = 0.999
 BLOCK = 256
 PIECE_BYTES = 1 << 18  # text that is hashed at once
+KEY_BYTES = 24  # of a set's key and document, or of a node with its size
+BROADCAST_BYTES = 32 << 20
 
 
 def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL, longest: int = LONGEST_PREFIX) -> int:
@@ -168,10 +171,15 @@ def similar_sets(sketched: DataFrame, threshold: float, trees: int = TREES) -> D
         .filter("n > 1")
     )
     kept = crowded.groupBy("n", "who").agg(F.min_by(F.struct("tree", "node"), F.struct("tree", "node")).alias("at")).select("n", "at.*")
+    kept = broadcast_if_small(stored(kept, "crowded-nodes"), F.lit(KEY_BYTES), BROADCAST_BYTES)
     met = members.join(kept, ["tree", "node"])
     candidates = met.groupBy("set_key").agg(F.collect_list(F.struct("tree", "node", "n")).alias("met"))  # one entry for each tree at most
     candidates = candidates.join(sets.select("set_key", "copies", F.col("first_doc").alias("doc_id")), "set_key")
-    rows = candidates.join(told.select("set_key", "doc_id", "shingles"), ["set_key", "doc_id"]).dropDuplicates(["set_key"])
+    # stored first, so that their number is known: few candidates are sent to the shingles, not all shingles to them
+    candidates = stored(candidates, "candidates")
+    wanted = broadcast_if_small(candidates.select("set_key", "doc_id"), F.lit(KEY_BYTES), BROADCAST_BYTES)
+    shingled = told.select("set_key", "doc_id", "shingles").join(wanted, ["set_key", "doc_id"], "left_semi")
+    rows = candidates.join(shingled, ["set_key", "doc_id"]).dropDuplicates(["set_key"])
 
     by_tree = F.map_from_entries(F.transform("met", lambda m: F.struct(m["tree"], m["node"])))
     by_place = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.coalesce(F.try_element_at("_nodes", t), F.lit(0).cast("long")))
