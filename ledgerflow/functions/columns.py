@@ -119,9 +119,12 @@ def file_attributes(name: str | Column = "file_name") -> list[Column]:
 
 # ---------------------------------------------------------------- line parsing
 
-# One field of an export line: a quoted field (inner quotes doubled) or a run
-# of characters without `;` and `"`.
-_FIELD = r'"(?:[^"]++|"")*+"|[^;"]*+'
+# One field of an export line: characters other than `;`, and anything between
+# two quotes. A doubled quote inside a quoted field reads as one quoted part
+# ending and the next beginning.
+_FIELD = r'(?:[^;"]++|"[^"]*+")*+'
+# A field that is quoted as a whole (inner quotes doubled).
+QUOTED_FIELD = r'\A"(?:[^"]++|"")*+"\z'
 # A whole line made of such fields separated by `;`.
 LINE_PATTERN = rf"\A(?:{_FIELD})(?:;(?:{_FIELD}))*+\z"
 # Each field of a valid line, one match per field (empty fields included).
@@ -144,9 +147,9 @@ def split_fields(text: Column) -> Column:
 
 
 def unquote(raw: Column) -> Column:
-    """Field value: quotes removed, doubled quotes undone, empty as null."""
+    """Field value: quotes around it removed and doubled ones undone, quotes within plain text kept, empty as null."""
     value = F.when(
-        raw.startswith('"'), F.regexp_replace(F.substring(raw, 2, F.length(raw) - 2), '""', '"')
+        raw.rlike(QUOTED_FIELD), F.regexp_replace(F.substring(raw, 2, F.length(raw) - 2), '""', '"')
     ).otherwise(raw)
     return F.when(value == "", F.lit(None)).otherwise(value)
 

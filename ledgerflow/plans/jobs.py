@@ -231,18 +231,23 @@ def with_rewritten_months(ledger: DataFrame, touched: DataFrame, slices: DataFra
 # ---------------------------------------------------------------- categorization and reports
 
 
+def by_account_and_day(bookings: DataFrame) -> DataFrame:
+    """Bookings in ranges of account and booking day; an account with a large share of them spans several tasks."""
+    return bookings.repartitionByRange(*A, "booking_date").sortWithinPartitions(*A, "booking_date")
+
+
 def recategorize_ledger(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Categorize every stored booking with the current rules and write the result.
 
-    Writes the categorized ledger (sorted by account, so each account's rows
-    are contiguous and pruned by Parquet statistics) and the list of malformed
+    Writes the categorized ledger (sorted by account and day, so each account's
+    rows are contiguous and pruned by Parquet statistics) and the list of malformed
     rule files; returns the categorized ledger.
     """
     run_dir = run_dir or new_work_dir(spark, "recategorize")
     stage(spark, run_dir, "malformed_rules", lambda: R.validate(T.read_rule_file_versions(spark, tables_dir)).filter(F.col("status") == R.STATUS_MALFORMED))
     out = stage(
         spark, run_dir, "categorized",
-        lambda: Q.recategorize_ledger(spark, tables_dir).repartitionByRange(*A).sortWithinPartitions(*A),
+        lambda: by_account_and_day(Q.recategorize_ledger(spark, tables_dir)),
     )
     return out
 
@@ -275,9 +280,7 @@ def statement_run(spark: SparkSession, tables_dir: str, run_dir: str | None = No
     versions = T.read_rule_file_versions(spark, tables_dir)
     categorized = stage(
         spark, run_dir, "categorized",
-        lambda: CAT.categorize(C.with_derived_columns(ledger), CAT.RuleConfig.from_files(versions))
-        .repartitionByRange(*A)
-        .sortWithinPartitions(*A),
+        lambda: by_account_and_day(CAT.categorize(C.with_derived_columns(ledger), CAT.RuleConfig.from_files(versions))),
     )
     totals = stage(spark, run_dir, "monthly_totals", lambda: REP.monthly_totals(categorized))
     stage(spark, run_dir, "pivot_lines", lambda: X.pivot_lines(totals))

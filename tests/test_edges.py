@@ -26,6 +26,12 @@ def parse(spark, rows):
     return {r.line_no: r for r in parsed.collect()}
 
 
+def test_balanced_quotes_inside_a_field_are_kept(spark):
+    line = '05.02.2024;05.02.2024;Gutschrift;Verein "Nord" e.V.;an "A; B";;;;;;;;;;;;2,00;EUR'
+    row = parse(spark, file_lines(DL, [*HEAD, S.HEADER_LINE, line, "Kontostand;1,00;EUR"]))[6]
+    assert (row.reason, row.counterparty, row.purpose) == (None, 'Verein "Nord" e.V.', 'an "A; B"')
+
+
 def test_download_lines_are_framed_split_and_checked(spark):
     lines = HEAD + [
         S.HEADER_LINE + "\r",
