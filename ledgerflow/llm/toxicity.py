@@ -149,8 +149,10 @@ class ExampleIndex:
             weights = np.concatenate([w for _, w in self.rows] or [np.zeros(0)])
             order = np.lexsort((owners, at))
             self.owners, self.weights = owners[order], weights[order]
-            self.first = np.searchsorted(at[order], np.arange(len(self.idf) + 1))
-            self.bounds = np.zeros((len(self.idf), -(-len(self.rows) // BLOCK) or 1))
+            blocks = -(-len(self.rows) // BLOCK) or 1
+            # postings of term t in block b begin at first[t * blocks + b]
+            self.first = np.searchsorted(at[order] * blocks + self.owners // BLOCK, np.arange(len(self.idf) * blocks + 1))
+            self.bounds = np.zeros((len(self.idf), blocks))
             np.maximum.at(self.bounds, (at, owners // BLOCK), weights)
         return self
 
@@ -159,21 +161,19 @@ class ExampleIndex:
         bounds = weights @ self.bounds[at]
         order = np.argsort(-bounds, kind="stable")
         best, cosines = np.zeros(0, int), np.zeros(0)
-        step = 4
-        for a in range(0, len(order), step):
-            blocks = np.sort(order[a : a + step])
-            if not bounds[order[a]] or len(best) == k and bounds[order[a]] < cosines[-1] - 1e-12:
+        begin, step = 0, 4
+        while begin < len(order):
+            highest = bounds[order[begin]]
+            if not highest or len(best) == k and highest < cosines[-1] - 1e-12:
                 break
-            scores = np.zeros((len(blocks), BLOCK))
-            for t, w in zip(at, weights):
-                own = self.owners[self.first[t] : self.first[t + 1]]
-                for i, b in enumerate(blocks):
-                    if self.bounds[t, b]:
-                        x, y = np.searchsorted(own, (b * BLOCK, (b + 1) * BLOCK))
-                        scores[i, own[x:y] % BLOCK] += w * self.weights[self.first[t] + x : self.first[t] + y]
-            row, col = np.nonzero(scores)
-            best = np.concatenate([best, blocks[row] * BLOCK + col])
-            cosines = np.concatenate([cosines, scores[row, col]])
+            cells = at[:, None] * len(order) + order[begin : begin + step]
+            begin, step = begin + step, 2 * step
+            first, size = self.first[cells], self.first[cells + 1] - self.first[cells]
+            before = np.cumsum(size).reshape(size.shape) - size
+            postings = np.arange(size.sum()) + np.repeat(first - before, size.ravel())
+            scores = np.bincount(self.owners[postings], np.repeat(weights, size.sum(axis=1)) * self.weights[postings])
+            found = np.flatnonzero(scores)
+            best, cosines = np.concatenate([best, found]), np.concatenate([cosines, scores[found]])
             top = np.lexsort((best, -cosines.round(12)))[:k]
             best, cosines = best[top], cosines[top]
         return best, cosines
