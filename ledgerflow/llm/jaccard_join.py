@@ -49,7 +49,7 @@ def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL,
     return length
 
 
-def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose texts (the last column) have about PIECE_BYTES together; a longer text is a piece of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.columns[-1]), 0).to_numpy(zero_copy_only=False).astype(int))
     cuts = [0, *(np.flatnonzero(np.diff(ends // PIECE_BYTES)) + 1).tolist(), batch.num_rows]
@@ -66,7 +66,7 @@ def sketches(docs: DataFrame, depth: int, trees: int = TREES, size: int = WORDS_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = MinHasher(trees * depth)
-        for piece in (p for batch in batches for p in _pieces(batch)):
+        for piece in (p for batch in batches for p in pieces(batch)):
             hashes, number = shingles(piece.columns[-1].to_pylist(), size)
             told = np.flatnonzero(number)
             keys, nodes, sets = ([None] * len(number) for _ in range(3))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_bpe, decontamination, html_text, jaccard_join, paragraph_dedup, sharding, toxicity, vector_search
+from ledgerflow.llm import byte_bpe, decontamination, html_text, jaccard_join, paragraph_dedup, repeated_passages, sharding, toxicity, vector_search
 from ledgerflow.llm import personal_data as personal_data_in
 from ledgerflow.session import checkpoint_root
 from ledgerflow.sources.tables import read_table
@@ -70,8 +70,14 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Paragraphs that occur more than once in the documents, with the first occurrence of each."""
-    return paragraph_dedup.repeated_paragraphs(read_table(spark, tables_dir, "documents"))
+    """Paragraphs and passages that occur more than once in the documents, with the first occurrence of each.
+
+    ``place`` (inclusive) and ``until`` (exclusive) count lines for the kind
+    ``paragraph`` and words for the kind ``passage``.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    lines = paragraph_dedup.repeated_paragraphs(docs).withColumns({"kind": F.lit("paragraph"), "until": F.col("place") + 1})
+    return lines.unionByName(repeated_passages.repeated_passages(docs).withColumn("kind", F.lit("passage")))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

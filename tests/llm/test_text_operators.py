@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_bpe, decontamination, html_text, jaccard_join, paragraph_dedup, personal_data, sharding, toxicity
+from ledgerflow.llm import byte_bpe, decontamination, html_text, jaccard_join, paragraph_dedup, personal_data, repeated_passages, sharding, toxicity
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANDOM = np.random.default_rng(5)
@@ -69,6 +69,25 @@ def test_repeated_paragraphs_keep_the_first_occurrence(spark):
     assert texts[0] == f"short line\n{passage}\nend" and texts[1] == other and texts[2] is None and texts[5] == ""
 
 
+def test_passages_inside_longer_lines_and_over_line_ends_are_found_whole(spark):
+    shared, common = prose(67), prose(50)
+    texts = [" ".join(prose(90) + shared + prose(80)), " ".join(prose(7) + shared[:30]) + "\n" + " ".join(shared[30:] + prose(200)), " ".join(prose(60) + shared[:49])]
+    texts += [" ".join(prose(int(RANDOM.integers(0, 90))) + common + prose(20)) for _ in range(6)] + ["again and " * 60, " ".join(prose(70)), None, "", "short"]
+    texts += [texts[10], " ".join(shared[20:] + common + shared[:50])]
+    words = [(text or "").split() for text in texts]
+    places = {}
+    for i, own in enumerate(words):
+        for at in range(len(own) - 49):
+            places.setdefault(tuple(own[at : at + 50]), []).append((i, at))
+    expected = {(i, k) for found in places.values() if len(found) > 1 for i, at in found for k in range(at, at + 50)}
+    rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, k) for r in rows for k in range(r.place, r.until)} == expected
+    for r in rows:
+        assert words[r.doc_id][r.place : r.until] == words[r.first_doc][r.first_place :][: r.until - r.place]
+        assert r.removed == ((r.doc_id, r.place) != (r.first_doc, r.first_place)) and r.occurrences > 1
+    assert [(r.place, r.until, r.first_place) for r in rows if r.doc_id == 1] == [(7, 74, 90)]
+
+
 def test_encoding_equals_the_tokenizer_library_and_decodes_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     letters = list("a'strevmdlA 1\n\t é!?²中😀\r\x1c")
