@@ -2,9 +2,9 @@
 
 Texts are reduced to templates: numbers, capitalised words and units of measure
 after a number become typed placeholders. Windows of five template words are
-hashed and joined with those of the benchmark. A document leaks an item when it
-holds at least 0.8 of the item's windows and its placeholders are filled
-consistently: each value of the item stands for one value in the document.
+hashed and joined with those of the benchmark. A document leaks an item when a
+stretch of it holds at least 0.8 of the item's windows and its placeholders are
+filled consistently: each value of the item stands for one value in the stretch.
 ``reworded`` tells items asked with new values from plain copies.
 
 Null and empty texts match nothing. Items of fewer than five words match only
@@ -63,14 +63,38 @@ def slots(pairs: Column, item: Column, form: Column, doc: Column) -> Column:
     return F.array_distinct(F.transform(filled, lambda p: F.struct(F.get(item, p["a"] - 1).alias("a"), F.get(doc, p["b"] - 1).alias("b"))))
 
 
+def stretches(met: DataFrame, share: float) -> DataFrame:
+    """(doc_id, item_id, size, n, pairs) for every stretch of a document that holds enough windows of an item.
+
+    ``met`` has (doc_id, item_id, size, a, b) for every place b of the item's
+    window a. Windows belong together when they are shifted alike, or nearly so
+    (words were added or left out); the first places of all windows count as a
+    stretch too, for items with longer insertions. Where a window has several
+    places in a stretch, that of the shift with the most windows is taken.
+    """
+    pair = ["doc_id", "item_id", "size"]
+    shifted = met.groupBy(*pair, (F.col("b") - F.col("a")).cast("long").alias("shift")).agg(F.collect_set("a").alias("places"))
+    cell = F.floor(F.col("shift") / F.ceil(F.greatest(F.lit(1.0), (1 - share) * F.col("size"))))
+    kinds = [("alike", F.col("shift")), ("nearly", cell), ("nearly", cell + 1), ("first", F.lit(0).cast("long"))]
+    labels = F.array(*[F.struct(F.lit(kind).alias("kind"), at.alias("at")) for kind, at in kinds])
+    every = shifted.withColumn("stretch", F.explode(labels)).withColumn("a", F.explode("places")).withColumn("b", (F.col("a") + F.col("shift")).cast("int"))
+    support = F.when(F.col("stretch.kind") == "first", 0).otherwise(F.size("places"))
+    single = every.groupBy(*pair, "stretch", "a").agg(F.max_by("b", F.struct(support.alias("support"), (-F.col("b")).alias("early"))).alias("b"))
+    held = single.groupBy(*pair, "stretch").agg(F.count(F.lit(1)).alias("n"), F.collect_list(F.struct("a", "b")).alias("pairs"))
+    return held.filter(F.col("n") >= share * F.col("size")).drop("stretch")
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """(doc_id, item_id, share, reworded) for every benchmark item that a document gives away."""
     known = stored(windows(benchmark, "item_id").withColumnRenamed("at", "a"), "benchmark-windows")
     sizes = known.groupBy("item_id").agg(F.count_distinct("a").alias("size"))
     probe = broadcast_if_small(known, F.lit(24), BROADCAST_BYTES)
-    met = windows(docs, "doc_id").join(probe, "window").groupBy("doc_id", "item_id", "a").agg(F.min("at").alias("b"))
-    found = met.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.collect_list(F.struct("a", "b")).alias("pairs"))
-    found = stored(found.join(sizes, "item_id").filter(F.col("n") >= share * F.col("size")), "candidates")
+    met = windows(docs, "doc_id").join(probe, "window").select("doc_id", "item_id", "a").distinct()
+    likely = met.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n")).join(sizes, "item_id").filter(F.col("n") >= share * F.col("size"))
+    likely = broadcast_if_small(stored(likely.select("doc_id", "item_id", "size"), "likely-leaks"), F.lit(32), BROADCAST_BYTES)
+    # all places are looked up only in the few documents that hold enough of an item
+    places = windows(docs.join(likely.select("doc_id"), "doc_id", "left_semi"), "doc_id").join(probe, "window")
+    found = stored(stretches(places.withColumnRenamed("at", "b").join(likely, ["doc_id", "item_id"]), share), "candidates")
 
     plain = words(F.col("text"))
     items = benchmark.filter("text is not null").dropDuplicates(["item_id"]).select("item_id", F.split(plain, " ").alias("item"), F.split(template(plain), " ").alias("form"))

@@ -124,6 +124,16 @@ def test_benchmark_questions_with_new_values_are_found(spark):
     assert got == {(0, 1): False, (1, 1): True}
 
 
+def test_benchmark_questions_are_found_behind_similar_sentences(spark):
+    item = "If Anna buys 3 apples and 5 pears for 12 dollars, how many fruits does Anna have in total?"
+    similar = "If Peter buys 7 apples and eats one, he is glad."
+    longer = item.replace("how many fruits", "how many sweet fruits")
+    docs = documents(spark, [f"{similar} {item}", f"{similar} {' '.join(prose(300))} {longer}", similar])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    leaks = decontamination.benchmark_leaks(docs, benchmark, share=0.7).collect()
+    assert {(r.doc_id, r.reworded) for r in leaks} == {(0, False), (1, False)}
+
+
 def test_personal_data_by_form_and_by_context(spark):
     people = [f"mail u{i}@ex{i}.org or card 4111 1111 1111 1111 or 999.1.1.1 or ip 10.0.0.{i} or call +49 (30) 12345{i:02d}, ok 😀" for i in range(20)]
     docs = documents(spark, people + ["mail hidden-77 now", "version 2.0.17 came", None, "", "4111 1111 1111 1112"], extra=True)
