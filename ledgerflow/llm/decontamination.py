@@ -1,8 +1,9 @@
 """Finds benchmark items inside documents, word for word or with other numbers, names and units.
 
 Texts are reduced to templates: numbers, capitalised words and units of measure
-after a number become typed placeholders. Windows of five template words are
-hashed and joined with those of the benchmark. A document leaks an item when a
+after a number become typed placeholders. A second template, made from the words
+in lower case, keeps the names, so that copies in capitals or without any are
+found as well. Windows of five template words are hashed and joined with those of the benchmark. A document leaks an item when a
 stretch of it holds at least 0.8 of the item's windows and its placeholders are
 filled consistently: each value of the item stands for one value in the stretch.
 ``reworded`` tells items asked with new values from plain copies.
@@ -45,15 +46,18 @@ def template(plain: Column) -> Column:
 
 
 def windows(df: DataFrame, key: str) -> DataFrame:
-    """(key, at, window): one row for each run of five template words, by its 0-based place."""
+    """(key, at, window): each run of five template words by its 0-based place, with and without placeholders for names."""
 
-    def hashes(parts: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(parts) - (WORDS - 1)))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(parts, i, WORDS)))
+    def hashes(forms: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(forms["names"]) - (WORDS - 1)))
+        return F.transform(starts, lambda i: F.array_distinct(F.array(*[F.xxhash64(F.slice(forms[form], i, WORDS)) for form in ("names", "plain")])))
 
     # the split words are bound once as a lambda variable instead of being split again for every window
-    once = F.transform(F.array(F.split(template(words(F.col("text"))), " ")), hashes)[0]
-    return df.filter(F.col("text").rlike(r"[\p{L}\p{N}]")).select(key, F.posexplode(once).alias("at", "window"))
+    plain = words(F.col("text"))
+    forms = F.struct(F.split(template(plain), " ").alias("names"), F.split(template(F.lower(plain)), " ").alias("plain"))
+    once = F.transform(F.array(forms), hashes)[0]
+    places = df.filter(F.col("text").rlike(r"[\p{L}\p{N}]")).select(key, F.posexplode(once).alias("at", "both"))
+    return places.select(key, "at", F.explode("both").alias("window"))
 
 
 def slots(pairs: Column, item: Column, form: Column, doc: Column) -> Column:
@@ -97,8 +101,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE)
     found = stored(stretches(places.withColumnRenamed("at", "b").join(likely, ["doc_id", "item_id"]), share), "candidates")
 
     plain = words(F.col("text"))
-    items = benchmark.filter("text is not null").dropDuplicates(["item_id"]).select("item_id", F.split(plain, " ").alias("item"), F.split(template(plain), " ").alias("form"))
-    texts = docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.split(plain, " ").alias("doc"))
+    items = benchmark.filter("text is not null").dropDuplicates(["item_id"]).select("item_id", F.split(F.lower(plain), " ").alias("item"), F.split(template(plain), " ").alias("form"))
+    texts = docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.split(F.lower(plain), " ").alias("doc"))
     checked = found.join(items, "item_id").join(texts, "doc_id").withColumn("_slots", slots(F.col("pairs"), F.col("item"), F.col("form"), F.col("doc")))
     values = F.size(F.array_distinct(F.transform("_slots", lambda s: s["a"])))
     consistent = F.size("_slots") - values <= MIXED_SLOTS * values

@@ -134,6 +134,13 @@ def test_benchmark_questions_are_found_behind_similar_sentences(spark):
     assert {(r.doc_id, r.reworded) for r in leaks} == {(0, False), (1, False)}
 
 
+def test_benchmark_questions_are_found_in_capitals_and_in_lower_case(spark):
+    item = "If Anna buys 3 apples and Peter sells 5 pears for 12 dollars, how many fruits does Maria have?"
+    docs = documents(spark, [item.upper(), f"so {item.lower()} well", " ".join(prose(90)).upper()])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {(r.doc_id, r.reworded) for r in decontamination.benchmark_leaks(docs, benchmark).collect()} == {(0, False), (1, False)}
+
+
 def test_personal_data_by_form_and_by_context(spark):
     people = [f"mail u{i}@ex{i}.org or card 4111 1111 1111 1111 or 999.1.1.1 or ip 10.0.0.{i} or call +49 (30) 12345{i:02d}, ok 😀" for i in range(20)]
     docs = documents(spark, people + ["mail hidden-77 now", "version 2.0.17 came", None, "", "4111 1111 1111 1112"], extra=True)
