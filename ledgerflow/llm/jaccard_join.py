@@ -1,10 +1,10 @@
 """Similarity self-join of documents: who shares 0.8 or more of their five-word shingles with whom.
 
-Every distinct shingle set gets a MinHash signature, cut into one prefix trie
-per tree. Matching starts with whole prefixes and shortens them until pairs at
-the threshold meet in at least one tree with the wanted probability; the sets
-under one trie node are then compared exactly. Texts with the same shingles are
-one class and are compared once. A crowded node is cut into blocks and every
+Every distinct shingle set gets a MinHash signature, cut into bands, here called
+trees. All bands have one length, the longest under which pairs at the threshold
+share at least one band with the wanted probability; the sets that share a band
+(a node) are then compared exactly. Texts with the same shingles are one class
+and are compared once. A crowded node is cut into blocks and every
 pair of blocks is its own task-sized group, which returns counts and the
 members' connections, never pairs, so large groups of near copies stay whole
 without being written out.
@@ -59,7 +59,7 @@ def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def sketches(docs: DataFrame, depth: int, trees: int = TREES, size: int = WORDS_PER_SHINGLE) -> DataFrame:
-    """Replaces ``text`` by the key of its shingle set, its trie node in each tree and its sorted hashes."""
+    """Replaces ``text`` by the key of its shingle set, its node in each tree and its sorted hashes."""
     others = [c for c in docs.columns if c not in ("text", "set_key", "nodes", "shingles")]
     source = docs.select(*others, "text")
     added = [T.StructField("set_key", T.BinaryType()), T.StructField("nodes", T.ArrayType(T.LongType())), T.StructField("shingles", T.BinaryType())]
@@ -163,7 +163,7 @@ def similar_sets(sketched: DataFrame, threshold: float, trees: int = TREES) -> D
     sets = told.groupBy("set_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_doc"), F.first("nodes").alias("nodes"))
     sets = stored(sets, "shingle-sets")
 
-    # trie nodes with two or more sets; of nodes with the same members one is enough
+    # nodes with two or more sets; of nodes with the same members one is enough
     members = sets.select("set_key", F.posexplode("nodes").alias("tree", "node"))
     crowded = (
         members.groupBy("tree", "node")
