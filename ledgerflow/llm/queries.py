@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_bpe, decontamination, html_text, jaccard_join, paragraph_dedup, repeated_passages, sharding, toxicity, vector_search
+from ledgerflow.llm import byte_bpe, decontamination, html_text, jaccard_join, paragraph_dedup, repeated_passages, sentence_pieces, sharding, toxicity, vector_search, whitening
 from ledgerflow.llm import personal_data as personal_data_in
 from ledgerflow.session import checkpoint_root
 from ledgerflow.sources.tables import read_table
@@ -91,3 +91,29 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     texts = read_table(spark, tables_dir, "pages").select("page_id", "url", html_text.main_text(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded into sentence pieces, with begin and end, and decoded again, as digests."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return sentence_pieces.decode(sentence_pieces.encode(docs, model), model).select(
+        "doc_id",
+        (F.octet_length("piece_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("piece_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight components of greatest variance of every embedding, uncorrelated and of unit variance."""
+    whitened = whitening.whiten(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), scale=1024, most=8)
+    return whitened.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "one")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.expr("try_cast(deviation AS long)").alias("deviation"),
+        F.col("one.whitened").alias("whitened"),
+        F.col("one.explained").alias("explained"),
+        "identity_error",
+    )
