@@ -159,7 +159,10 @@ def merge_audit(appended: DataFrame, written: DataFrame | None = None) -> DataFr
         out = out.withColumn("kept_rows", F.col("_groups"))
     else:
         kept = written.groupBy(*S.ACCOUNT).agg(F.count(F.lit(1)).alias("_kept"))
-        out = key_join(out, kept, S.ACCOUNT, "left").withColumn("kept_rows", F.coalesce("_kept", F.lit(0)))
+        counts = ["ledger_rows", "history_rows", "download_rows", "_appended", "_groups", "new_rows"]
+        # an account that only one side has is reported too, and fails the check
+        out = out.withColumn("_kept", F.lit(0)).unionByName(kept, allowMissingColumns=True).groupBy(*S.ACCOUNT)
+        out = out.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts], F.sum("_kept").alias("kept_rows"))
     out = out.withColumn("union_rows", F.col("ledger_rows") + F.col("history_rows") + F.col("download_rows"))
     out = out.withColumn("dropped_rows", F.col("union_rows") - F.col("kept_rows"))
     ok = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
 from ledgerflow.functions import columns as C
-from ledgerflow.operators import analytics, categorize as CAT, merge as M, reports as REP, rule_analysis as RA
+from ledgerflow.operators import analytics, categorize as CAT, merge as M, reports as REP, rule_analysis as RA, transfers as TR
 from ledgerflow.sinks import exports as X
 from ledgerflow.sources import rules as R, statements as ST, tables as T
 
@@ -167,6 +167,13 @@ def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REP.monthly_totals(categorized_ledger(spark, tables_dir))
 
 
+def transfer_free_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals without transfers between sub-accounts of one holder."""
+    transfers = TR.internal_transfers(_ledger(spark, tables_dir)).withColumns({"direction": C.direction(), "year_month": C.year_month(), "amount": C.amount()})
+    categorized = CAT.categorize(transfers, CAT.RuleConfig.from_files(_rules(spark, tables_dir)))
+    return TR.transfer_free_totals(categorized_ledger(spark, tables_dir), categorized)
+
+
 def all_months_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category-by-month table per account: one row per account, direction and
     category, one column per month present (ascending), null where a group
@@ -386,7 +393,8 @@ def append_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: rows in by origin, rows kept, dropped and new."""
-    return M.merge_audit(_appended(spark, tables_dir))
+    appended = _appended(spark, tables_dir)
+    return M.merge_audit(appended, M.consolidate(appended))
 
 
 def dropped_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:

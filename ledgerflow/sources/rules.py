@@ -23,14 +23,9 @@ RULE_FILE_NAME = r"\Arules_(.+)\.json\z"
 DEFAULT_SET = "default"
 FALLBACK_SUB_ACCOUNT = "00"
 
-# Shape of a rule file once every JSON string is emptied: one object of
-# categories, whose members are plain values or lists of strings.
-JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
-_S = "[ \\t\\r\\n]*+"
-_VALUE = rf"(?:\"\"|true|false|null|-?[0-9]++(?:\.[0-9]++)?|\[{_S}(?:\"\"{_S}(?:,{_S}\"\"{_S})*+)?\])"
-_MEMBER = rf"\"\"{_S}:{_S}{_VALUE}{_S}"
-_CATEGORY = rf"\"\"{_S}:{_S}\{{{_S}(?:{_MEMBER}(?:,{_S}{_MEMBER})*+)?\}}{_S}"
-FILE_SHAPE = rf"\A{_S}\{{{_S}(?:{_CATEGORY}(?:,{_S}{_CATEGORY})*+)?\}}{_S}\z"
+# Types of the two members that every category has; others may hold anything.
+INCOME_TYPES = ["BOOLEAN"]
+KEYWORD_TYPES = ["ARRAY<STRING>", "ARRAY<VOID>"]
 
 STATUS_OWN = "own"
 STATUS_DEFAULT = "default"
@@ -61,7 +56,14 @@ def _parsed(df: DataFrame, content: str = "content") -> DataFrame:
         & v["Stichworte"].isNotNull()
         & F.forall(v["Stichworte"], lambda k: k.isNotNull()),
     )
-    strict = F.regexp_replace(F.col(content), JSON_STRING, '""').rlike(FILE_SHAPE)
+    # text after the object would be passed over: only one value can stand both in a list and as a member
+    alone = F.try_parse_json(F.concat(F.lit("["), content, F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"file":'), content, F.lit("}"))).isNotNull()
+    members = F.map_values(F.try_variant_get(F.try_parse_json(content), "$", "map<string, variant>"))
+
+    def of_type(member: str, types: list[str]):
+        return lambda v: F.schema_of_variant(F.try_variant_get(v, f"$.{member}", "variant")).isin(types)
+
+    strict = alone & F.forall(members, of_type("Einnahme", INCOME_TYPES)) & F.forall(members, of_type("Stichworte", KEYWORD_TYPES))
     valid = (
         strict
         & F.col("_keys").isNotNull()

@@ -346,3 +346,14 @@ def test_balance_forecast(spark, ledger_rows):
         assert abs(r.avg_monthly_change - change) <= Decimal("0.01")
         assert r.forecast_balance == r.closing_balance + r.avg_monthly_change
         assert r.forecast_month == f"{(last + 1) // 12:04d}/{(last + 1) % 12 + 1:02d}"
+
+
+def test_pivot_has_one_cell_for_each_month_of_a_group(spark, ledger_rows):
+    totals = defaultdict(Decimal)
+    for r in catalog.categorized_ledger(spark, data_dir(ODD)).collect():
+        totals[acct(r), r.direction, r.category, r.year_month] += r.amount or 0
+    months = sorted({r["booking_date"].strftime("%Y/%m") for r in ledger_rows})
+    pivot = catalog.all_months_pivot(spark, data_dir(ODD))
+    assert pivot.columns == [*S.ACCOUNT, "direction", "category", *months]
+    cells = {(acct(r), r.direction, r.category, m): r[m] for r in pivot.collect() for m in months if r[m] is not None}
+    assert cells == totals

@@ -23,6 +23,14 @@ GOOD = '{"Miete": {"Einnahme": false, "Stichworte": ["haus", "a\\"b"]}, "Leer":
     [
         (GOOD, True),
         ("{}", True),
+        (GOOD.replace("[]", '[], "Notiz": {"seit": [1, {"Tag": null}]}'), True),
+        (GOOD.replace("[]", '[], "Notiz": [1, 2]'), True),
+        (GOOD.replace("[]", '[], "Notiz": 1e3'), True),
+        (f" \n{GOOD}\t", True),
+        (GOOD.replace("true", "1"), False),
+        (GOOD.replace('"haus"', "null"), False),
+        (GOOD + "}", False),
+        (GOOD + "]", False),
         (GOOD.replace('"', "'"), False),
         (GOOD + " x", False),
         (GOOD + GOOD, False),
@@ -68,6 +76,8 @@ def test_the_audit_fails_for_a_ledger_with_a_missing_row(spark):
     key = written.select(*S.ACCOUNT).first()
     short = written.filter(~((F.col("branch") == key[0]) & (F.col("account_no") == key[1]) & (F.col("sub_account") == key[2])))
     assert merge.merge_audit(appended, short).filter(~F.col("ok")).count() == 1
+    elsewhere = written.limit(1).withColumn("branch", F.lit("999"))
+    assert merge.merge_audit(appended, written.unionByName(elsewhere)).filter(~F.col("ok")).count() == 1
 
 
 def test_untouched_months_keep_their_stored_rows(spark):

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgerflow.plans import catalog, jobs
+from ledgerflow.plans import catalog, jobs, runs
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -18,6 +18,6 @@ CASES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 @pytest.mark.parametrize("name", CASES)
 def test_query_matches_reference_sql(spark, name, tables):
     d = data_dir(tables)
-    query = getattr(jobs, name, None) or getattr(catalog, name)
+    query = getattr(runs, name, None) or getattr(jobs, name, None) or getattr(catalog, name)
     df = query(spark, d)
     assert_same(df, d, (SQL_DIR / f"{name}.sql").read_text())
