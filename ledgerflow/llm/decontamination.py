@@ -102,7 +102,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE)
 
     plain = words(F.col("text"))
     items = benchmark.filter("text is not null").dropDuplicates(["item_id"]).select("item_id", F.split(F.lower(plain), " ").alias("item"), F.split(template(plain), " ").alias("form"))
-    texts = docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.split(F.lower(plain), " ").alias("doc"))
+    # only the texts of these documents are moved
+    suspects = broadcast_if_small(stored(found.select("doc_id").distinct(), "suspects"), F.lit(16), BROADCAST_BYTES)
+    texts = docs.join(suspects, "doc_id", "left_semi").select("doc_id", F.split(F.lower(plain), " ").alias("doc"))
     checked = found.join(items, "item_id").join(texts, "doc_id").withColumn("_slots", slots(F.col("pairs"), F.col("item"), F.col("form"), F.col("doc")))
     values = F.size(F.array_distinct(F.transform("_slots", lambda s: s["a"])))
     consistent = F.size("_slots") - values <= MIXED_SLOTS * values

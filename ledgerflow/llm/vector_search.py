@@ -39,11 +39,20 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
 
 
+def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact products of whole numbers; those that no long holds count as the nearest long."""
+    most = float(np.abs(vectors.astype(float)).max(initial=0)) * float(np.abs(query.astype(float)).max(initial=0)) * len(query)
+    if most < 1 << 62:
+        return vectors @ query
+    longs = np.iinfo(np.int64)
+    return np.clip(vectors.astype(object) @ query.astype(object), longs.min, longs.max).astype(np.int64)
+
+
 class MetricTree:
     """Pages of integer vectors under nodes with pivots and covering radii."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        norms = (vectors**2).sum(axis=1)
+        norms = (vectors.astype(float) ** 2).sum(axis=1)
         self.reach = float(norms.max())
         self.ids, self.vectors = ids, vectors
         points = np.hstack([vectors, np.sqrt(self.reach - norms)[:, None]])
@@ -54,7 +63,7 @@ class MetricTree:
         """Adds a node over the members; returns its place. A leaf is (ids, vectors), an inner node its children's bounds."""
         if len(members) <= PAGE:
             order = members[np.argsort(self.ids[members], kind="stable")]
-            self.nodes.append((self.ids[order], self.vectors[order].astype(np.int32)))
+            self.nodes.append((self.ids[order], self.vectors[order]))
             return len(self.nodes) - 1
         own = points[members]
         pivots, nearest = [own[0]], np.linalg.norm(own - own[0], axis=1)
@@ -79,8 +88,9 @@ class MetricTree:
 
     def search(self, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
         """The k best (score, -id) for a query, leaving out its own id."""
-        length = float(query @ query)
-        point = np.append(query, 0.0)
+        point = np.append(query.astype(float), 0.0)
+        length = float(point @ point)
+        slack = 1e-3 + 1e-13 * (length + self.reach)  # more than square roots and large sums can be off
         best: list[tuple[int, int]] = []
         queue = [(-np.inf, 0, self.root, None)]
         while queue:
@@ -89,7 +99,7 @@ class MetricTree:
                 break
             node = self.nodes[node]
             if len(node) == 2:
-                ids, scores = node[0], node[1] @ query.astype(np.int32)
+                ids, scores = node[0], inner_products(node[1], query)
                 worth = np.flatnonzero((scores >= best[0][0]) & (ids != own)) if len(best) == k else np.flatnonzero(ids != own)
                 if len(worth) > k:
                     worth = worth[np.lexsort((ids[worth], -scores[worth]))[:k]]
@@ -105,8 +115,8 @@ class MetricTree:
             floor = best[0][0] if len(best) == k else -np.inf
 
             def highest(gap: np.ndarray) -> np.ndarray:
-                """Largest score at this distance or more; rounded up against the error of square roots."""
-                return np.floor((length + self.reach - np.maximum(gap, 0) ** 2) / 2 + 1e-3)
+                """Largest score at this distance or more, rounded up."""
+                return np.floor((length + self.reach - np.maximum(gap, 0) ** 2) / 2 + slack)
 
             open_ = np.flatnonzero(highest(np.abs(far - to_parent) - radii) >= floor)
             distance = np.linalg.norm(centres[open_] - point, axis=1)
@@ -122,7 +132,7 @@ def build_trees(vectors: DataFrame, scale: int = 64, tree_vectors: int = TREE_VE
     trees = max(1, -(-rows.count() // tree_vectors))
 
     def grow(group: pd.DataFrame) -> pd.DataFrame:
-        tree = MetricTree(group["vec_id"].to_numpy(np.int64), np.stack(group["v"].to_numpy()).astype(float))
+        tree = MetricTree(group["vec_id"].to_numpy(np.int64), np.stack(group["v"].to_numpy()))
         return pd.DataFrame({"size": [len(group["v"].iloc[0])], "tree": [pickle.dumps(tree)]})
 
     place = F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id() % 64), F.lit(trees))
@@ -131,7 +141,7 @@ def build_trees(vectors: DataFrame, scale: int = 64, tree_vectors: int = TREE_VE
 
 def _integers(vectors: DataFrame, scale: int) -> DataFrame:
     own = vectors.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
-    return own.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("v"))
+    return own.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v"))
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64) -> DataFrame:
@@ -145,7 +155,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int
         for batch in batches:
             for packed_tree, block in zip(batch["tree"], batch["asked"]):
                 tree = pickle.loads(packed_tree)
-                found = [(q["vec_id"], -i, s) for q in block for s, i in tree.search(q["vec_id"], np.asarray(q["v"], float), k)]
+                found = [(q["vec_id"], -i, s) for q in block for s, i in tree.search(q["vec_id"], np.asarray(q["v"], np.int64), k)]
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     # every block of queries meets every tree; both are few and of bounded size

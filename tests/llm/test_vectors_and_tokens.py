@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import operator
 import os
 
 import numpy as np
@@ -27,6 +29,20 @@ def test_top_matches_equal_brute_force(spark):
         assert found == [(i, scores[i]) for i in order]
 
 
+def test_large_components_keep_their_exact_scores(spark):
+    random = np.random.default_rng(8)
+    vectors = np.vstack([random.normal(scale=1000, size=(400, 64)).round(1), random.normal(size=(100, 64))])
+    vectors[450, 3] = 1e9
+    vectors[451, 5] = 1e300
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    longs = range(-(2**63), 2**63)
+    whole = [[max(longs[0], min(longs[-1], math.floor(64 * x))) for x in v] for v in vectors.tolist()]
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_matches(df, df.filter("vec_id % 50 = 0"), 4).collect()}
+    for q in range(0, 500, 50):
+        scores = sorted((-max(longs[0], min(longs[-1], sum(map(operator.mul, v, whole[q])))), i) for i, v in enumerate(whole) if i != q)
+        assert [got[q, k + 1] for k in range(4)] == [(i, -s) for s, i in scores[:4]]
+
+
 def test_tree_skips_most_pages_of_clustered_vectors():
     random = np.random.default_rng(4)
     vectors = np.floor(64 * (np.repeat(random.normal(size=(40, 16)), 200, axis=0) + 0.01 * random.normal(size=(8000, 16))))
