@@ -20,6 +20,7 @@ from ledgerflow.sinks import exports as X
 from ledgerflow.sources import rules as R, statements as ST, tables as T
 
 A = S.ACCOUNT
+CATEGORIZED_COLUMNS = [*S.LEDGER_COLUMNS, "direction", "match_text", "category", "year_month", "amount"]
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -157,9 +158,7 @@ def categorize_with_rule_file(spark: SparkSession, tables_dir: str, file_name: s
 
 def recategorize_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The categorized ledger: 23 stored columns plus direction, match text, category, month, amount."""
-    return categorized_ledger(spark, tables_dir).select(
-        *S.LEDGER_COLUMNS, "direction", "match_text", "category", "year_month", "amount"
-    )
+    return categorized_ledger(spark, tables_dir).select(*CATEGORIZED_COLUMNS)
 
 
 def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -231,9 +231,14 @@ def with_rewritten_months(ledger: DataFrame, touched: DataFrame, slices: DataFra
 # ---------------------------------------------------------------- categorization and reports
 
 
-def by_account_and_day(bookings: DataFrame) -> DataFrame:
-    """Bookings in ranges of account and booking day; an account with a large share of them spans several tasks."""
-    return bookings.repartitionByRange(*A, "booking_date").sortWithinPartitions(*A, "booking_date")
+def categorized_by_day(bookings: DataFrame, versions: DataFrame) -> DataFrame:
+    """Categorized bookings in ranges of account and booking day; an account with a large share of them spans several tasks.
+
+    The ranges are dealt before the keywords are matched: finding their bounds
+    takes a look at all rows, which would otherwise match every booking twice.
+    """
+    dealt = C.with_derived_columns(bookings.repartitionByRange(*A, "booking_date"))
+    return CAT.categorize(dealt, CAT.RuleConfig.from_files(versions)).sortWithinPartitions(*A, "booking_date")
 
 
 def recategorize_ledger(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -247,7 +252,7 @@ def recategorize_ledger(spark: SparkSession, tables_dir: str, run_dir: str | Non
     stage(spark, run_dir, "malformed_rules", lambda: R.validate(T.read_rule_file_versions(spark, tables_dir)).filter(F.col("status") == R.STATUS_MALFORMED))
     out = stage(
         spark, run_dir, "categorized",
-        lambda: by_account_and_day(Q.recategorize_ledger(spark, tables_dir)),
+        lambda: categorized_by_day(T.read_ledger(spark, tables_dir, spread_out=False), T.read_rule_file_versions(spark, tables_dir)).select(*Q.CATEGORIZED_COLUMNS),
     )
     return out
 
@@ -280,7 +285,7 @@ def statement_run(spark: SparkSession, tables_dir: str, run_dir: str | None = No
     versions = T.read_rule_file_versions(spark, tables_dir)
     categorized = stage(
         spark, run_dir, "categorized",
-        lambda: by_account_and_day(CAT.categorize(C.with_derived_columns(ledger), CAT.RuleConfig.from_files(versions))),
+        lambda: categorized_by_day(ledger, versions),
     )
     totals = stage(spark, run_dir, "monthly_totals", lambda: REP.monthly_totals(categorized))
     stage(spark, run_dir, "pivot_lines", lambda: X.pivot_lines(totals))
@@ -298,10 +303,17 @@ def _export(spark: SparkSession, lines: DataFrame, by: list[str], purpose: str,
     run_dir = new_work_dir(spark, purpose)
     X.refuse_same_path(os.path.join(run_dir, "files"), inputs)
     staged = stage(spark, run_dir, "lines", lambda: lines)
-    X.write_line_files(staged, os.path.join(run_dir, "files"), by)
+    files = X.write_line_files(staged, os.path.join(run_dir, "files"), by)
+    stage(spark, run_dir, "written_files", lambda: files)
     return staged
 
 
+def _export_categories(spark: SparkSession, rows: DataFrame, to_lines: Callable[[DataFrame], DataFrame], purpose: str, tables_dir: str) -> DataFrame:
+    """Exports stored rows with categories, after listing the categories that Latin-1 cannot hold."""
+    stage(spark, new_work_dir(spark, purpose), "unwritable_categories", lambda: X.unwritable_categories(rows))
+    return _export(spark, to_lines(rows), A, purpose, [tables_dir])
+
+
 def export_ledger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each account's history as a Latin-1 file in its own folder; returns the lines."""
     lines = X.ledger_lines(T.read_ledger(spark, tables_dir))
@@ -310,14 +322,13 @@ def export_ledger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_categorized_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each account's categorized bookings as a Latin-1 file; returns the lines."""
-    lines = X.categorized_lines(Q.recategorize_ledger(spark, tables_dir))
-    return _export(spark, lines, A, "export-categorized", [tables_dir])
+    return _export_categories(spark, recategorize_ledger(spark, tables_dir), X.categorized_lines, "export-categorized", tables_dir)
 
 
 def export_pivot_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each account's category-by-month table as a Latin-1 file; returns the lines."""
-    lines = X.pivot_lines(Q.monthly_report(spark, tables_dir))
-    return _export(spark, lines, A, "export-pivot", [tables_dir])
+    totals = stage(spark, new_work_dir(spark, "report"), "monthly_totals", lambda: Q.monthly_report(spark, tables_dir))
+    return _export_categories(spark, totals, X.pivot_lines, "export-pivot", tables_dir)
 
 
 def export_daily_totals_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,7 +143,7 @@ def test_exports_are_latin1_one_file_per_account_and_read_back(spark, tmp_path):
     out = str(tmp_path / "files")
     lines = X.ledger_lines(spark.read.parquet(os.path.join(folder, "ledger.parquet")))
     X.write_line_files(lines, out, S.ACCOUNT)
-    files = sorted(glob.glob(os.path.join(out, "branch=*", "account_no=*", "sub_account=*", "*.csv")))
+    files = sorted(glob.glob(os.path.join(out, "branch=*", "account_no=*", "sub_account=*", "part-*.txt")))
     assert len(files) == 2
     raw = open(files[0], "rb").read()
     text = raw.decode("latin-1").split("\n")
@@ -157,6 +157,27 @@ def test_exports_are_latin1_one_file_per_account_and_read_back(spark, tmp_path):
         ("Café", None, Decimal("-2.00")), ("Müller; Söhne", 'say "hi"', Decimal("-1.00"))}
 
 
+def test_large_groups_are_written_in_parts_and_no_character_is_lost(spark, tmp_path):
+    rows = [("a", i, f"{i};ä\r") for i in range(1, 95)] + [("b", 2, "€;\U0001f600"), ("b", 1, None)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else tasks this small are put together
+    try:
+        files = X.write_line_files(spark.createDataFrame(rows, "name string, line_no long, line string"), str(tmp_path / "files"), ["name"], lines_per_file=10)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    written = [(r.name, open(r.path.removeprefix("file:"), "rb").read().decode("latin-1"), r.lines) for r in files.collect()]
+    sizes = [n for name, _, n in written if name == "a"]
+    assert len(sizes) > 4 and sum(sizes) == 94 and not any(n % 10 for n in sizes[:-1])
+    assert "".join(text for name, text, _ in written if name == "a") == "".join(f"{i};ä\r\n" for i in range(1, 95))
+    assert [text for name, text, _ in written if name == "b"] == ["\n&#8364;;&#128512;\n"]
+
+
+def test_bookings_stay_in_the_export_whatever_their_category_is_called(spark, tmp_path):
+    ledger = [booking(("300", "1111111", "00"), "2024-01-02", counterparty="Shop", debit="-1.00")]
+    folder = write_tables(spark, str(tmp_path), ledger=ledger, rules=[rule_file("rules_00.json", [("Für €", False, ["Shop"])])])
+    assert [r.line.split(";")[-2] for r in jobs.export_categorized_csv(spark, folder).orderBy("line_no").collect()] == ["Kategorie", "Für €"]
+    assert "Ausgabe;Für €;-1,00" in [r.line for r in jobs.export_pivot_csv(spark, folder).collect()]
+
+
 def test_refuses_to_write_over_an_input(spark, tmp_path):
     with pytest.raises(ValueError):
         X.refuse_same_path(str(tmp_path / "ledger.parquet"), [str(tmp_path / "ledger.parquet")])
