@@ -79,6 +79,11 @@ KIND_HISTORY = "history"
 KIND_UNKNOWN = "unknown"
 
 
+def restored_path(path: str | Column) -> Column:
+    """A path or name from Spark's file metadata, with blanks and other escaped characters restored."""
+    return F.url_decode(F.replace(col(path), F.lit("+"), F.lit("%2B")))
+
+
 def file_kind(name: str | Column = "file_name") -> Column:
     n = col(name)
     return (

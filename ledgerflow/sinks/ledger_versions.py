@@ -8,6 +8,10 @@ finds the number taken, merges again with the version published meanwhile and
 tries the next number, so no writer's bookings get lost. Readers keep the
 version they opened, since its folders stay.
 
+Each folder's files hold ranges of accounts and days, and a table beside it says
+which. A merge asks it for the files that can hold a booking of the new exports
+and reads no others.
+
 The file system must rename folders at once, as HDFS and local disks do. An
 object store without that needs a single writer at a time.
 """
@@ -23,12 +27,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
+from ledgerflow.functions import columns as C
 from ledgerflow.operators import merge as M
 from ledgerflow.operators.joins import broadcast_if_small
 
 # Folders of one version; the merge that reaches this number writes the ledger anew in one.
 MOST_PARTS = 16
 KEYS_BROADCAST_LIMIT_BYTES = 64 << 20
+# Accounts are told apart by one of so many numbers in the tables that say where bookings are.
+ACCOUNT_GROUPS = 4096
+# Beyond this number of files to read for a merge, the version is read whole.
+MOST_FILES = 10_000
+
+
+def _account_group():
+    return F.pmod(F.xxhash64(*S.ACCOUNT), F.lit(ACCOUNT_GROUPS)).cast("int")
 
 
 @dataclass
@@ -87,11 +100,27 @@ class LedgerVersions:
     # ------------------------------------------------------------ writing
 
     def write_part(self, rows: DataFrame) -> tuple[str, int]:
-        """Bookings written to a new folder, and their number; they belong to no version yet."""
+        """Rows written to a new folder, and their number; they belong to no version yet."""
         path = f"{self.root}/data/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return path, self.spark.read.parquet(path).count()
 
+    def write_bookings(self, rows: DataFrame) -> tuple[str, int]:
+        """As :meth:`write_part`, in ranges of account and day, with the table that says which file holds what."""
+        path, number = self.write_part(rows.repartitionByRange(_account_group(), "booking_date"))
+        days = [F.min("booking_date").alias("first_day"), F.max("booking_date").alias("last_day")]
+        held = self.spark.read.parquet(path).groupBy(C.restored_path("_metadata.file_path").alias("path"), _account_group().alias("accounts")).agg(*days)
+        held.write.parquet(f"{path}-places")
+        return path, number
+
+    def files_for(self, bookings: DataFrame, version: Version) -> list[str] | None:
+        """The files of a version that can hold any of these bookings; None where they are too many to list."""
+        asked = bookings.groupBy(_account_group().alias("accounts")).agg(F.min("booking_date").alias("from_day"), F.max("booking_date").alias("to_day"))
+        places = self.spark.read.parquet(*[f"{part}-places" for part in version.parts])
+        met = places.join(F.broadcast(asked), "accounts").filter("first_day <= to_day and last_day >= from_day")  # at most ACCOUNT_GROUPS rows
+        paths = [r.path for r in met.select("path").distinct().limit(MOST_FILES + 1).collect()]
+        return paths if len(paths) <= MOST_FILES else None
+
     def _publish(self, version: Version) -> bool:
         """Publishes a version under its number unless another writer was first."""
         name = uuid.uuid4().hex
@@ -131,8 +160,8 @@ class LedgerVersions:
         :func:`ledgerflow.sources.statements.file_bookings`), ``start`` the
         stored ledger to begin with where no version exists yet. Later merges
         write only the bookings the ledger lacks, in a folder beside the
-        others: the stored ledger is read for its keys within the days of the
-        files and is not moved. Without a label, a merge that adds nothing
+        others: of the stored ledger only the keys in files that can hold the
+        new bookings are read, and none are moved. Without a label, a merge that adds nothing
         publishes nothing.
 
         Figures: rows_before, rows_after, added_rows, incoming_rows.
@@ -143,7 +172,7 @@ class LedgerVersions:
         def build(current: Version | None) -> Version | None:
             if current is None:
                 merged = M.deduplicate(M.append_files(start, own), M.SAME_BOOKING, M.survivor_order())
-                part, after = self.write_part(merged)
+                part, after = self.write_bookings(merged)
                 added = self.spark.read.parquet(part).filter(F.col("origin") != S.ORIGIN_LEDGER).count()
                 before, parts = start.count() if start is not None else 0, [part]
             else:
@@ -151,14 +180,14 @@ class LedgerVersions:
                 wanted = own
                 for skipped in current.withdrawn:
                     wanted = wanted.join(self.spark.read.parquet(skipped), "file_name", "left_anti")
-                part, added = self.write_part(self.lacking(wanted, current))
+                part, added = self.write_bookings(self.lacking(wanted, current))
                 after = before + added
                 if not added and label is None:
                     return None
                 if added:
                     parts = [*parts, part]
                 if len(parts) > MOST_PARTS:
-                    parts = [self.write_part(self.spark.read.parquet(*parts))[0]]
+                    parts = [self.write_bookings(self.spark.read.schema(S.LEDGER_SCHEMA).parquet(*parts))[0]]
             figures = {"rows_before": before, "rows_after": after, "added_rows": added, "incoming_rows": incoming_rows}
             return Version(0, parts, part, figures=figures, withdrawn=current.withdrawn if current else [])
 
@@ -168,10 +197,10 @@ class LedgerVersions:
         """The first copy of every booking that a version does not hold."""
         fresh = M.deduplicate(bookings, M.SAME_BOOKING, M.survivor_order())
         keys = bookings.select(*M.SAME_BOOKING).distinct()
-        days = bookings.agg(F.min("booking_date"), F.max("booking_date")).first()
-        if days[0] is None:
+        files = self.files_for(bookings, version)
+        if files == []:
             return fresh
-        stored = self.read(version).filter(F.col("booking_date").between(*days)).select(*M.SAME_BOOKING)
+        stored = (self.read(version) if files is None else self.spark.read.schema(S.LEDGER_SCHEMA).parquet(*files)).select(*M.SAME_BOOKING)
         text_bytes = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in ("booking_type", "counterparty", "purpose", "iban", "bic", "creditor_id")), F.lit(200))
         known = M.key_join(stored, broadcast_if_small(keys, text_bytes, KEYS_BROADCAST_LIMIT_BYTES), M.SAME_BOOKING, "left_semi")
         return M.key_join(fresh, known, M.SAME_BOOKING, "left_anti")
@@ -182,7 +211,7 @@ class LedgerVersions:
         Fails when another writer has published since, whose bookings the
         correction lacks. Later merges skip the ``withdrawn`` files (file_name).
         """
-        part, rows = self.write_part(ledger)
+        part, rows = self.write_bookings(ledger)
         skipped = list(read.withdrawn) if read else []
         if withdrawn is not None:
             skipped.append(self.write_part(withdrawn.select("file_name"))[0])

@@ -7,18 +7,15 @@ stretches before, so no file has to pass through one task to be numbered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions import columns as C
+
 EXPORT_FILES = "*.csv"
 RULE_FILES = "rules_*.json"
 
 
-def _file_name() -> Column:
-    """Name of the file a row was read from, with blanks and other escaped characters restored."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
 def scan_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every export file of a folder, in the stretches in which tasks read them.
 
@@ -28,7 +25,7 @@ def scan_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = spark.read.option("lineSep", "\n").text(folder, pathGlobFilter=EXPORT_FILES)
     return lines.select(
-        _file_name().alias("file_name"),
+        C.restored_path("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("stretch"),
         F.monotonically_increasing_id().alias("place"),
         F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"),
@@ -46,4 +43,4 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 def read_rule_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule file of a folder whole: file_name, saved_at (its last change) and content."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=RULE_FILES)
-    return files.select(_file_name().alias("file_name"), F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("saved_at"), F.col("value").alias("content"))
+    return files.select(C.restored_path("_metadata.file_name").alias("file_name"), F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("saved_at"), F.col("value").alias("content"))

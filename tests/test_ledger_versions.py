@@ -86,6 +86,24 @@ def test_many_merges_leave_few_folders(spark, scratch, monkeypatch):
     assert purposes(ledger.read()) == list("abcdef") and version.figures["rows_after"] == 6
 
 
+def test_a_small_merge_reads_only_the_files_that_can_hold_its_bookings(spark, scratch):
+    rows = [booking(("417", f"{a:07d}", "00"), f"2024-{m:02d}-01", purpose="rent", debit="-1.00", line_no=m) for a in range(40) for m in range(1, 13)]
+    stored = spark.createDataFrame(rows, S.LEDGER_SCHEMA)
+    ledger = LedgerVersions(spark, os.path.join(scratch, "with blank+plus"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else a ledger this small is one file
+    try:
+        version = ledger.merge(bookings(spark, ["first"]), start=stored)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = ledger.read().select("_metadata.file_path").distinct().count()
+    download = stored.filter("account_no = '0000007' and booking_date < '2024-03-01'").withColumn("purpose", F.explode(F.array(F.lit("rent"), F.lit("new"))))
+    download = download.withColumns({"origin": F.lit(S.ORIGIN_DOWNLOAD), "file_name": F.lit("x.csv")})
+    assert files > 4 and 1 <= len(ledger.files_for(download, version)) <= 2
+    whole = M.consolidate(M.append_files(ledger.read(), download))
+    ledger.merge(download)
+    assert sorted(map(tuple, ledger.read().collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+
+
 def test_withdrawn_files_stay_out_of_later_merges(spark, scratch):
     ledger = LedgerVersions(spark, scratch)
     first = ledger.merge(bookings(spark, ["good"]).unionByName(bookings(spark, ["bad"], "faulty.csv")))
