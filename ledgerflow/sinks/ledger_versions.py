@@ -166,6 +166,8 @@ class LedgerVersions:
 
         Figures: rows_before, rows_after, added_rows, incoming_rows.
         """
+        if label is not None and (done := self.labelled(label)) is not None:
+            return done
         incoming, incoming_rows = self.write_part(files)
         own = self.spark.read.parquet(incoming)
 
