@@ -54,7 +54,8 @@ class MetricTree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         norms = (vectors.astype(float) ** 2).sum(axis=1)
         self.reach = float(norms.max())
-        self.ids, self.vectors = ids, vectors
+        # doubles hold whole numbers below 2**53 exactly and multiply much faster
+        self.ids, self.vectors = ids, vectors.astype(float) if self.reach < 1 << 53 else vectors
         points = np.hstack([vectors, np.sqrt(self.reach - norms)[:, None]])
         self.nodes: list[tuple] = []
         self.root = self._grow(np.arange(len(ids)), points, points[0])
@@ -90,6 +91,7 @@ class MetricTree:
         """The k best (score, -id) for a query, leaving out its own id."""
         point = np.append(query.astype(float), 0.0)
         length = float(point @ point)
+        exact = self.vectors.dtype == float and length * self.reach < 1 << 106
         slack = 1e-3 + 1e-13 * (length + self.reach)  # more than square roots and large sums can be off
         best: list[tuple[int, int]] = []
         queue = [(-np.inf, 0, self.root, None)]
@@ -99,7 +101,7 @@ class MetricTree:
                 break
             node = self.nodes[node]
             if len(node) == 2:
-                ids, scores = node[0], inner_products(node[1], query)
+                ids, scores = node[0], node[1] @ point[:-1] if exact else inner_products(node[1].astype(np.int64), query)
                 worth = np.flatnonzero((scores >= best[0][0]) & (ids != own)) if len(best) == k else np.flatnonzero(ids != own)
                 if len(worth) > k:
                     worth = worth[np.lexsort((ids[worth], -scores[worth]))[:k]]
