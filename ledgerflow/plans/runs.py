@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
 from ledgerflow.functions import columns as C
-from ledgerflow.operators import categorize as CAT, withdrawals as W
+from ledgerflow.operators import categorize as CAT, merge as M, withdrawals as W
 from ledgerflow.plans.jobs import stage
 from ledgerflow.session import new_work_dir
 from ledgerflow.sinks.ledger_versions import LedgerVersions, Version
-from ledgerflow.sources import folders, rules as R, statements as ST, tables as T
+from ledgerflow.sources import folders, recovery as RE, rules as R, statements as ST, tables as T
 
 A = S.ACCOUNT
 GROUP = [*A, "year_month", "direction", "category"]
@@ -155,3 +155,39 @@ def withdraw_files(spark: SparkSession, tables_dir: str, file_names: DataFrame |
         read = ledger.replace(both.select(*W.ledger_columns("old")), None)
     ledger.replace(both.filter(F.col("new").isNotNull()).select(*W.ledger_columns("new")), read, withdrawn)
     return W.withdrawal_report(both)
+
+
+# ---------------------------------------------------------------- bookings of refused files and lines
+
+
+def recover_rejected_bookings(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None, run_dir: str | None = None) -> DataFrame:
+    """Bookings read from refused export files and from broken lines, and whether the consolidated ledger holds them.
+
+    Publishes a ledger version with those it lacks, each once: where one file
+    shows a booking whole and another without a column, the whole one is added.
+    Also writes the lines that stay rejected, with their reasons.
+    """
+    run_dir = run_dir or new_work_dir(spark, "recovery")
+    ledger = LedgerVersions(spark, ledger_dir or os.path.join(run_dir, "ledger"))
+    lines = T.read_statement_lines(spark, tables_dir)
+    layouts = stage(spark, run_dir, "files", lambda: RE.header_layouts(lines, ST.file_catalog(lines)))
+    parsed = stage(spark, run_dir, "parsed", lambda: ST.accepted_bookings(ST.parse_data_lines(lines, layouts)))
+    origin = F.when(F.col("batch_seq") == 0, F.lit(S.ORIGIN_HISTORY)).otherwise(F.lit(S.ORIGIN_DOWNLOAD))
+    merged = ledger.read(ledger.merge(parsed.withColumn("origin", origin), start=T.read_ledger(spark, tables_dir)))
+
+    reread = stage(spark, run_dir, "reread", lambda: RE.reread_lines(lines, layouts))
+    candidates = stage(spark, run_dir, "joined_lines", lambda: RE.joined_lines(reread))
+    joined = stage(spark, run_dir, "joined_bookings", lambda: RE.first_of_overlapping(candidates))
+    stage(spark, run_dir, "still_rejected", lambda: RE.still_rejected(reread, joined))
+    columns = [*ST.BOOKING_FILE_COLUMNS, "lacks"]
+    recovered = reread.filter(F.col("reason").isNull()).select(*columns).unionByName(joined.select(*columns))
+
+    key = [*M.SAME_BOOKING, "lacks"]
+    held = RE.held_by(recovered, merged).withColumn("_held", F.lit(True))
+    recovered = stage(spark, run_dir, "recovered", lambda: M.key_join(recovered, held, key, "left").withColumn("in_ledger", F.coalesce("_held", F.lit(False))).drop("_held"))
+    lacking = recovered.filter(~F.col("in_ledger")).withColumn("origin", origin)
+    whole = F.size("lacks") == 0
+    parts = lacking.filter(~whole)
+    parts = M.key_join(parts, RE.held_by(parts, lacking.filter(whole)), key, "left_anti")
+    ledger.merge(lacking.filter(whole).unionByName(parts).drop("lacks", "in_ledger"))
+    return recovered.drop("lacks")

@@ -116,12 +116,24 @@ def parse_data_lines(lines: DataFrame, catalog: DataFrame | None = None) -> Data
     """
     data = line_roles(lines, catalog).filter(F.col("role") == ROLE_DATA)
     text = C.strip_cr("line")
+    fields = C.split_fields(text)
     split = data.select(
-        "file_name", "kind", *S.ACCOUNT, "export_stamp", "line_no", "line", "header_ok",
-        text.rlike(C.LINE_PATTERN).alias("_shape_ok"),
-        C.split_fields(text).alias("_raw"),
+        "file_name", "kind", *S.ACCOUNT, F.col("export_stamp").alias("batch_seq"), "line_no", "line", "header_ok",
+        (text.rlike(C.LINE_PATTERN) & (F.size(fields) == len(S.FIELDS))).alias("fields_ok"),
+        fields.alias("raw"),
     )
-    raw = {name: C.unquote(F.get(F.col("_raw"), i)) for i, name in enumerate(S.FIELDS)}
+    return convert_fields(split).select("file_name", "kind", *S.ACCOUNT, "batch_seq", "line_no", *S.FIELDS, "line", "reason")
+
+
+def convert_fields(split: DataFrame) -> DataFrame:
+    """Typed booking fields and the first failing check of lines that are split already.
+
+    ``split`` has ``raw`` (the 18 still quoted fields in documented order),
+    ``fields_ok`` (whether the line had the right fields) and ``header_ok``;
+    its other columns are kept.
+    """
+    kept = [c for c in split.columns if c not in ("raw", "fields_ok")]
+    raw = {name: C.unquote(F.get(F.col("raw"), i)) for i, name in enumerate(S.FIELDS)}
     typed = {}
     for name in S.FIELDS:
         if name in S.DATE_FIELDS:
@@ -134,17 +146,14 @@ def parse_data_lines(lines: DataFrame, catalog: DataFrame | None = None) -> Data
             typed[name] = raw[name]
     checked = [name for name in S.AMOUNT_FIELDS + S.COUNT_FIELDS]
     parsed = F.struct(
-        (F.col("_shape_ok") & (F.size("_raw") == len(S.FIELDS))).alias("_fields_ok"),
+        F.col("fields_ok").alias("_fields_ok"),
         *[typed[name].alias(name) for name in S.FIELDS],
         *[raw[name].isNotNull().alias(f"_has_{name}") for name in checked],
     )
     # The one-row generator is a boundary for the optimizer: filters on the
     # parse result (such as "accepted lines only") stay above it instead of
     # being pushed down with every field expression copied into them.
-    converted = split.select(
-        "file_name", "kind", *S.ACCOUNT, F.col("export_stamp").alias("batch_seq"), "line_no", "line", "header_ok",
-        F.inline(F.array(parsed)),
-    )
+    converted = split.select(*kept, F.inline(F.array(parsed)))
 
     def bad(names: list[str]):
         out = F.lit(False)
@@ -159,16 +168,7 @@ def parse_data_lines(lines: DataFrame, catalog: DataFrame | None = None) -> Data
         .when(bad(S.AMOUNT_FIELDS), F.lit(REASON_AMOUNT))
         .when(bad(S.COUNT_FIELDS), F.lit(REASON_COUNT))
     )
-    return converted.select(
-        "file_name",
-        "kind",
-        *S.ACCOUNT,
-        "batch_seq",
-        "line_no",
-        *S.FIELDS,
-        "line",
-        reason.alias("reason"),
-    )
+    return converted.select(*kept, *S.FIELDS, reason.alias("reason"))
 
 
 BOOKING_FILE_COLUMNS = S.ACCOUNT + ["file_name", "batch_seq", "line_no"] + S.FIELDS
