@@ -150,25 +150,34 @@ def overdraft_days(balances: DataFrame) -> DataFrame:
     )
 
 
+# Bookings of one day and source are numbered in stretches of so many source lines.
+NUMBERED_LINES = 1 << 16
+
+
 def newest_first(df: DataFrame) -> DataFrame:
     """Position of every booking in its account, newest booking day first.
 
-    The position is the number of the account's rows on later days plus the
-    row's place within its own day (by batch_seq, then line_no, then the
-    remaining carried columns so that equal positions never depend on the
-    run). Only daily
-    row counts are windowed per account, so a large account is never sorted
-    in one task; the per-day numbering is partitioned by account and day.
+    The position is the number of the account's rows on later days, plus the
+    day's rows in earlier stretches of source lines, plus the row's place
+    within its stretch (by batch_seq, then line_no, then the remaining carried
+    columns so that equal positions never depend on the run). Only the counts
+    of days and stretches are windowed per account and day, so neither a large
+    account nor a very full day is sorted in one task.
     """
-    counts = df.groupBy(*A, "booking_date").agg(F.count(F.lit(1)).alias("_n"))
+    none = F.lit(-(1 << 63)).cast("bigint")  # nulls come first
+    stretch = [*A, "booking_date", "_source", "_stretch"]
+    rows = df.withColumns({"_source": F.coalesce("batch_seq", none), "_stretch": F.coalesce(F.floor(F.col("line_no") / NUMBERED_LINES), none)})
+    counts = rows.groupBy(*stretch).agg(F.count(F.lit(1)).alias("_n"))
     later = Window.partitionBy(*A).orderBy(F.col("booking_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*A, "booking_date", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_offset"))
+    days = counts.groupBy(*A, "booking_date").agg(F.sum("_n").alias("_day")).select(*A, "booking_date", F.coalesce(F.sum("_day").over(later), F.lit(0)).alias("_later"))
+    earlier = Window.partitionBy(*A, "booking_date").orderBy("_source", "_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_earlier", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).join(days, [*A, "booking_date"])
+    offsets = offsets.select(*stretch, (F.col("_later") + F.col("_earlier")).alias("_offset"))
     tie_break = [F.col(c).asc_nulls_first() for c in S.ORDER_TIE_BREAK if c in df.columns]
-    within = Window.partitionBy(*A, "booking_date").orderBy("batch_seq", "line_no", *tie_break)
-    numbered = df.withColumn("_within", F.row_number().over(within))
-    return numbered.join(offsets, A + ["booking_date"]).select(
-        "*", (F.col("_offset") + F.col("_within")).cast("bigint").alias("position")
-    ).drop("_offset", "_within")
+    within = Window.partitionBy(*stretch).orderBy("line_no", *tie_break)
+    return rows.withColumn("_within", F.row_number().over(within)).join(offsets, stretch).select(
+        *df.columns, (F.col("_offset") + F.col("_within")).cast("bigint").alias("position")
+    )
 
 
 def monthly_totals(categorized: DataFrame, by: list[str] = A) -> DataFrame:

@@ -74,16 +74,18 @@ def stage(
     """Result of one job stage, computed and written only when not finished before."""
     stage_dir = os.path.join(run_dir, name)
     done = finished_attempt(spark, stage_dir)
+    # a partitioned result without rows has no file that could tell its columns
+    result = build() if done is None or partition_by else None
     if done is None:
         target = os.path.join(stage_dir, f"attempt-{uuid.uuid4().hex[:12]}")
-        writer = build().write.mode("errorifexists")
+        writer = result.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         done = target
     if stop_after == name:
         raise StopAfter(name)
-    return spark.read.parquet(done)
+    return (spark.read.schema(result.schema) if partition_by else spark.read).parquet(done)
 
 
 # ---------------------------------------------------------------- consolidation

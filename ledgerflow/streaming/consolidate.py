@@ -18,6 +18,11 @@ is no watermark: a booking of any age is still merged and still reopens its
 day's totals. Each batch commits all its outputs under its batch id, only
 once: a replayed batch (after a restart) finds its committed outputs and
 skips them, and the stream checkpoint records which files were read.
+
+Every MERGED_BATCHES batches their tables are written together as one, and as
+many of those as one again, so a batch reads a number of tables that grows with
+the logarithm of the stream's age. The smaller tables stay for readers that
+have opened them; nothing new reads them.
 """
 
 from __future__ import annotations
@@ -46,6 +51,11 @@ LANDING_SCHEMA = T.StructType(
     ]
 )
 
+# Bookings that a batch added; given for reading, since a batch may add none.
+ADDED_SCHEMA = T.StructType(
+    [*S.LEDGER_SCHEMA.fields, T.StructField("file_name", T.StringType()), T.StructField("arrival_rank", T.LongType()), T.StructField("bucket", T.IntegerType())]
+)
+
 OUTPUTS = ["added", "rejected_lines", "rejected_files", "file_quality", "daily_deltas", "categorized"]
 
 # The state (keys of stored and added bookings) is laid out by account
@@ -54,6 +64,9 @@ OUTPUTS = ["added", "rejected_lines", "rejected_files", "file_quality", "daily_d
 STATE_BUCKET_BYTES = 256 << 20
 MAX_BUCKETS = 4096
 
+# So many neighbouring tables of an output are written together as one.
+MERGED_BATCHES = 16
+
 
 def account_bucket(buckets: int):
     return F.pmod(F.xxhash64(*A), F.lit(buckets)).cast("int")
@@ -65,23 +78,60 @@ def state_buckets(stored: DataFrame) -> int:
     return max(1, min(MAX_BUCKETS, size // STATE_BUCKET_BYTES))
 
 
-def _committed(spark: SparkSession, out_dir: str, output: str) -> DataFrame | None:
-    """All committed batch results of one output, or None when there are none."""
+def _range_name(first: int, last: int) -> str:
+    """The folder of one batch's results, or of several batches' together."""
+    return f"batch-{first:010d}" if first == last else f"batch-{first:010d}-{last:010d}"
+
+
+def committed_tables(spark: SparkSession, out_dir: str, output: str) -> list[str]:
+    """The fewest tables that hold all committed batch results of one output."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, output))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return None
-    done = []
+        return []
+    ranges = []
     for status in fs.listStatus(path):
-        attempt = finished_attempt(spark, str(status.getPath().toString()))
-        if attempt is not None:
-            done.append(attempt)
-    if not done:
-        return None
-    # each committed attempt is its own (possibly bucket-partitioned) table
-    parts = [spark.read.parquet(p) for p in sorted(done)]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        numbers = [int(n) for n in status.getPath().getName().split("-")[1:]]
+        ranges.append((numbers[0], -numbers[-1], str(status.getPath().toString())))
+    tables, covered = [], -1
+    for first, last, folder in sorted(ranges):  # of those with one beginning the longest comes first
+        if first > covered and (attempt := finished_attempt(spark, folder)) is not None:
+            tables.append(attempt)
+            covered = -last
+    return tables
+
+
+def _tables(spark: SparkSession, output: str, paths: list[str]) -> list[DataFrame]:
+    """Each path as the (possibly bucket-partitioned) table that it is."""
+    return [(spark.read.schema(ADDED_SCHEMA) if output == "added" else spark.read).parquet(p) for p in paths]
+
+
+def _committed(spark: SparkSession, out_dir: str, output: str) -> DataFrame | None:
+    """All committed batch results of one output, or None when there are none."""
+    parts = _tables(spark, output, committed_tables(spark, out_dir, output))
+    return reduce(lambda a, b: a.unionByName(b), parts) if parts else None
+
+
+def merge_tables(spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    """Writes the tables of neighbouring batches together where this batch completes a set of them."""
+    width = MERGED_BATCHES
+    while (batch_id + 1) % width == 0:
+        first, step = batch_id + 1 - width, width // MERGED_BATCHES
+        for output in OUTPUTS:
+            folders = [os.path.join(out_dir, output, _range_name(n, n + step - 1)) for n in range(first, batch_id + 1, step)]
+            attempts = [finished_attempt(spark, folder) for folder in folders]
+            if None in attempts:
+                continue  # a stream that began before tables were merged; its tables stay as they are
+            partition_by = ["bucket"] if output == "added" else None
+
+            def together() -> DataFrame:
+                rows = reduce(lambda a, b: a.unionByName(b), _tables(spark, output, attempts))
+                # adaptive execution sizes the files
+                return rows.repartition(*(partition_by or ["file_name" if "file_name" in rows.columns else "booking_date"]))
+
+            stage(spark, out_dir, f"{output}/{_range_name(first, batch_id)}", together, partition_by=partition_by)
+        width *= MERGED_BATCHES
 
 
 def current_ledger(spark: SparkSession, stored: DataFrame, out_dir: str) -> DataFrame:
@@ -115,10 +165,13 @@ class BatchFolder:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        name = f"batch-{batch_id:010d}"
+        name = _range_name(batch_id, batch_id)
         self.stored_keys(spark)
-        if all(finished_attempt(spark, os.path.join(self.out_dir, o, name)) for o in OUTPUTS):
-            return
+        if not all(finished_attempt(spark, os.path.join(self.out_dir, o, name)) for o in OUTPUTS):
+            self._fold_kept(spark, batch, name)
+        merge_tables(spark, self.out_dir, batch_id)
+
+    def _fold_kept(self, spark: SparkSession, batch: DataFrame, name: str) -> None:
         # the batch feeds several outputs; keep it (and the file catalog)
         # for the duration of this call instead of re-reading the files
         batch = batch.persist()

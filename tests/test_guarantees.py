@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
 from ledgerflow.functions.matching import first_match_by_set
-from ledgerflow.operators import analytics, categorize, merge
+from ledgerflow.operators import analytics, categorize, merge, reports
 from ledgerflow.operators.components import connected_components
 from ledgerflow.plans import catalog, jobs
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources import rules
+from ledgerflow.streaming import consolidate
 from tests.conftest import data_dir
+from tests.tables import booking, file_lines
 
 GOOD = '{"Miete": {"Einnahme": false, "Stichworte": ["haus", "a\\"b"]}, "Leer": {"Einnahme": true, "Stichworte": []}}'
 
@@ -93,3 +97,31 @@ def test_untouched_months_keep_their_stored_rows(spark):
     assert before.count() > 0
     assert before.exceptAll(untouched(after).select(*before.columns)).count() == 0
     assert after.count() == before.count() + run["report"].agg(F.sum("rows_after")).first()[0]
+
+
+def test_positions_within_a_full_day_need_no_single_task(spark, monkeypatch):
+    monkeypatch.setattr(reports, "NUMBERED_LINES", 4)
+    account = ("417", "0000001", "00")  # made up, as are its bookings
+    rows = [booking(account, f"2024-01-0{1 + n % 2}", purpose=str(n % 3), debit="-1.00", batch_seq=n % 5, line_no=n // 3) for n in range(200)]
+    got = reports.newest_first(spark.createDataFrame(rows, S.LEDGER_SCHEMA)).orderBy("position").collect()
+    assert [r.position for r in got] == list(range(1, 201))
+    order = [(-r.booking_date.toordinal(), r.batch_seq, r.line_no, r.purpose) for r in got]
+    assert order == sorted(order)
+
+
+def test_a_long_stream_reads_few_tables(spark, scratch, monkeypatch):
+    monkeypatch.setattr(consolidate, "MERGED_BATCHES", 2)
+    name = "Liste_417_000000100_2024010{}_120000.csv"
+    stored = spark.createDataFrame([], S.LEDGER_SCHEMA)
+    for batch in range(5):  # made up; each file repeats a booking, the last two hold nothing new
+        data = [f"0{n}.01.2024;0{n}.01.2024;Lastschrift;Shop;;;;;;;;;;;;-1,00;;EUR" for n in (min(batch, 2) + 1, min(batch, 2) + 2)]
+        lines = file_lines(name.format(batch + 1), ["", "", "", "", S.HEADER_LINE, *data, "end"])
+        landed = spark.createDataFrame([(*line, dt.datetime(2024, 1, batch + 1)) for line in lines], consolidate.LANDING_SCHEMA)
+        fold = consolidate.BatchFolder(stored, scratch)
+        fold(landed, batch)
+    fold(landed, 4)  # replayed after a restart
+    assert all(len(consolidate.committed_tables(spark, scratch, output)) == 2 for output in consolidate.OUTPUTS)  # batches 0 to 3, and 4
+    ledger = consolidate.current_ledger(spark, stored, scratch).collect()
+    assert sorted(r.booking_date.day for r in ledger) == [1, 2, 3, 4]
+    quality = consolidate.stream_output(spark, scratch, "file_quality").collect()
+    assert sorted((r.arrival_rank, r.new_rows) for r in quality) == [(1, 2), (2, 1), (3, 1), (4, 0), (5, 0)]
