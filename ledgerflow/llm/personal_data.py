@@ -3,14 +3,15 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are recognised
 by their form. These seeds then teach the lexical patterns in front of them
 ("mail: ", "card ", ...). Patterns and the identifiers that follow them form a
-graph: an identifier is as credible as its best pattern, a pattern as credible
-as its identifiers are on average, and a few rounds let credit spread from the
-seeds. Identifiers behind a credible pattern are reported too (kind
-``context``), whatever their form.
+graph, in which trust spreads from the seeds: a pattern is trusted when most of
+its identifiers are known, and all identifiers behind a trusted pattern become
+known, which may earn further patterns trust, until nothing changes. Identifiers
+found so are reported too, whole and whatever their form (kind ``context``).
 
 Positions count code points from 0, ends are exclusive. Null and empty texts
 hold nothing. Repeated rows are reported alike. Matches of one kind never
-overlap; those of different kinds may.
+overlap; those of different kinds may. The documents' own columns stay, but for
+``found`` and names that begin with ``_pd_``, which are taken here.
 """
 
 from __future__ import annotations
@@ -32,11 +33,11 @@ FORMS = {
 # what a text must hold for a kind to be worth searching for
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": r"(?:[0-9][ -]?+){14}", "phone": r"\+[0-9]"}
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-LEAD = r"\p{L}++[:=]?+[ =\"']{1,3}+"
-MENTION = rf"(?<!\p{{L}}){LEAD}(?=[^\s\"']*[0-9])[^\s\"']{{6,64}}+"
+LEAD = r"\p{L}++[ :=\"']{1,5}+"
+MENTION = rf"(?<!\p{{L}}){LEAD}(?=[^\s\"']*[0-9])[^\s\"']{{6,}}+"
 SPAN = "array<struct<start:int,end:int,value:string>>"
-ROUNDS = 4
-LEAST_SEEDS = 3
+# A pattern is trusted with so many known identifiers, and so large a share of its identifiers plus one.
+LEAST_KNOWN = 3
 CREDIBLE = 0.6
 
 
@@ -115,24 +116,26 @@ def _ranked(spans: str, rank: int) -> Column:
 def credible_patterns(seen: DataFrame) -> DataFrame:
     """Patterns whose identifiers are personal data for the most part; ``seen`` has (pattern, value, seed)."""
     edges = stored(seen.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-graph")
-    credit = F.when(F.col("seed"), 1.0).otherwise(F.coalesce(F.col("belief"), F.lit(0.0)))
-    patterns = beliefs = None
-    for _ in range(ROUNDS):
-        known = edges.withColumn("belief", F.lit(0.0)) if beliefs is None else edges.join(beliefs, "value", "left")
-        patterns = known.groupBy("pattern").agg((F.sum(credit) / (F.count(F.lit(1)) + 1)).alias("trust"), F.count_if("seed").alias("seeds"))
-        patterns = patterns.checkpoint()
-        beliefs = edges.join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("belief"))
-    return patterns.filter((F.col("trust") >= CREDIBLE) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern")
+    totals = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("values"))
+    seeds = edges.filter("seed").select("value")
+    known, trusted, before = seeds, None, 0
+    while True:
+        counts = edges.join(known.distinct(), "value", "left_semi").groupBy("pattern").agg(F.count(F.lit(1)).alias("known"))
+        trusted = stored(counts.filter(F.col("known") >= LEAST_KNOWN).join(totals, "pattern").filter(F.col("known") / (F.col("values") + 1) >= CREDIBLE).select("pattern"), "trusted-patterns")
+        now = trusted.count()
+        if now == before:  # what is trusted once stays so, hence nothing has changed
+            return trusted
+        known, before = seeds.union(edges.join(trusted, "pattern", "left_semi").select("value")), now
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
     """The documents with ``found``, an array of (start, end, kind, value) ordered by start and kind."""
     text = F.coalesce("text", F.lit(""))
-    own = [c for c in docs.columns if c not in ("found", "_row", "_mentions", *KINDS)]
-    rows = docs.select(*own, F.xxhash64(text).alias("_row"), *[spans.alias(kind) for kind, spans in by_form(text).items()])
-    base = F.flatten(F.array(*[_ranked(kind, rank) for rank, kind in enumerate(KINDS)]))
+    own = [c for c in docs.columns if c != "found" and not c.startswith("_pd_")]
+    rows = docs.select(*own, F.xxhash64(text).alias("_pd_row"), *[spans.alias(f"_pd_{kind}") for kind, spans in by_form(text).items()])
+    base = F.flatten(F.array(*[_ranked(f"_pd_{kind}", rank) for rank, kind in enumerate(KINDS)]))
     mentions = F.when(text.rlike("[0-9]"), located(text, MENTION)).otherwise(F.array().cast(SPAN))
-    rows = rows.withColumn("found", F.array_sort(base)).withColumn("_mentions", mentions).drop(*KINDS)
+    rows = rows.select(*own, "_pd_row", F.array_sort(base).alias("found"), mentions.alias("_pd_mentions"))
     rows = stored(rows, "personal-data")
 
     lead = F.lower(F.regexp_extract("m.value", rf"^{LEAD}", 0))
@@ -141,16 +144,16 @@ def personal_data(docs: DataFrame) -> DataFrame:
         F.lower(F.regexp_extract(F.substring(F.col("text"), F.greatest(F.lit(1), F.col("m.start") - 39), F.least(F.lit(40), F.col("m.start"))), rf"{LEAD}$", 0)).alias("pattern"),
         F.col("m.value").alias("value"), F.lit(True).alias("seed"),
     )
-    others = rows.select("_row", "found", F.explode("_mentions").alias("m")).select(
-        "_row", "found", lead.alias("pattern"), begins.alias("start"), F.col("m.end").alias("end"), F.substring("m.value", F.length(lead) + 1, F.length("m.value")).alias("value")
+    others = rows.select("_pd_row", "found", F.explode("_pd_mentions").alias("m")).select(
+        "_pd_row", "found", lead.alias("pattern"), begins.alias("start"), F.col("m.end").alias("end"), F.substring("m.value", F.length(lead) + 1, F.length("m.value")).alias("value")
     ).filter(~F.exists("found", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start"))))
     trusted = credible_patterns(seeds.filter("pattern <> ''").union(others.select("pattern", "value", F.lit(False))))
     span = F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", "value")
-    more = stored(others.join(trusted, "pattern").groupBy("_row").agg(F.collect_set(span).alias("_more")), "context-spans")
+    more = stored(others.join(trusted, "pattern").groupBy("_pd_row").agg(F.collect_set(span).alias("_pd_more")), "context-spans")
     kinds = F.array(*map(F.lit, [*KINDS, "context"]))
-    every = F.array_sort(F.concat("found", F.coalesce("_more", F.array().cast("array<struct<start:int,rank:int,end:int,value:string>>"))))
+    every = F.array_sort(F.concat("found", F.coalesce("_pd_more", F.array().cast("array<struct<start:int,rank:int,end:int,value:string>>"))))
     named = F.transform(every, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.get(kinds, m["rank"]).alias("kind"), m["value"].alias("value")))
-    return rows.join(more, "_row", "left").select(*own, named.alias("found"))
+    return rows.join(more, "_pd_row", "left").select(*own, named.alias("found"))
 
 
 def masked(text: Column, found: Column) -> Column:

@@ -153,6 +153,20 @@ def test_personal_data_by_form_and_by_context(spark):
     assert all(rows[i].found == [] for i in (21, 22, 23, 24)) and rows[22].masked is None
 
 
+def test_found_identifiers_teach_further_patterns(spark):
+    # all addresses and numbers are made up for the test
+    long = "x" * 80 + "1234567890"
+    texts = [f"mail u{i}@ex{i}.org now" for i in range(20)] + [f"mail hidden-{i} now" for i in range(4)] + [f'member = "hidden-{i}" joined' for i in range(4)]
+    texts += [f'member = "{long}" joined', "version 2.0.17-beta came", "y" * 30000 + " member 1"]
+    docs = documents(spark, texts).withColumns({"phone": F.lit("own"), "email": F.lit(7)})
+    found = personal_data.personal_data(docs).withColumn("masked", personal_data.masked(F.col("text"), F.col("found")))
+    rows = {r.doc_id: r for r in found.collect()}
+    assert rows[28].masked == 'member = "[context]" joined' and rows[28].found[0].value == long
+    assert all([s.value for s in rows[24 + i].found] == [f"hidden-{i}"] for i in range(4))
+    assert rows[29].found == rows[30].found == [] and {(r.phone, r.email) for r in rows.values()} == {("own", 7)}
+    assert personal_data.personal_data(docs.limit(0)).count() == 0
+
+
 def test_nearest_examples_score_held_out_texts(spark):
     def text(bad: bool) -> str:
         words = prose(int(RANDOM.integers(5, 80)))
