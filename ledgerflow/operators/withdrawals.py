@@ -25,7 +25,9 @@ def vanished(ledger: DataFrame, downloads: DataFrame, catalog: DataFrame) -> Dat
     """
     files = catalog.filter((F.col("kind") == C.KIND_DOWNLOAD) & F.col("header_ok") & (F.col("window_start") <= F.col("window_end")))
     days = files.select(*A, F.explode(F.sequence("window_start", "window_end")).alias("booking_date"), F.col("export_stamp").alias("batch_seq"))
-    covered = M.key_join(ledger, days.select(*A, "booking_date").distinct(), [*A, "booking_date"], "left_semi")
+    # one row an account: the days themselves are many more than Spark expects of the file list, too many to broadcast
+    spans = files.groupBy(*A).agg(F.min("window_start").alias("_from"), F.max("window_end").alias("_to"))
+    covered = ledger.join(spans, A).filter(F.col("booking_date").between(F.col("_from"), F.col("_to"))).drop("_from", "_to")
     sweep = Window.partitionBy(*A, "booking_date").orderBy(F.desc("batch_seq"), "is_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     swept = (
         covered.withColumn("is_file", F.lit(0))

@@ -39,3 +39,15 @@ def test_common_and_rare_tokens_weigh_the_same(spark, monkeypatch):
         found.append([(r.doc_key, r.suggested_category, round(r.confidence, 9)) for r in rows])
     assert found[0] == found[1] == found[2]
     assert [category for _, category, _ in found[0]] == ["A", "B", "A"]
+
+
+def test_days_of_all_downloads_are_listed_once(spark):
+    ledger = spark.createDataFrame([booking(ACCOUNT, "2024-01-02", purpose="a", debit="-1.00")], S.LEDGER_SCHEMA)
+    day = dt.date(2024, 1, 1)
+    catalog = spark.createDataFrame(
+        [("f", "download", *ACCOUNT, 20240201000000, True, day, dt.date(2024, 1, 31))],
+        "file_name string, kind string, branch string, account_no string, sub_account string, export_stamp long, header_ok boolean, window_start date, window_end date",
+    )
+    out = withdrawals.vanished(ledger, ledger.withColumn("file_name", F.lit("g")), catalog)
+    assert _plan(out).count("Generate explode") == 1
+    assert [(r.covering_files, r.lacking_files) for r in out.collect()] == [(1, 1)]
