@@ -51,3 +51,12 @@ def test_days_of_all_downloads_are_listed_once(spark):
     out = withdrawals.vanished(ledger, ledger.withColumn("file_name", F.lit("g")), catalog)
     assert _plan(out).count("Generate explode") == 1
     assert [(r.covering_files, r.lacking_files) for r in out.collect()] == [(1, 1)]
+
+
+def test_many_small_files_are_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(exports, "FILES_PER_TASK", 5)
+    lines = spark.range(40).select(F.concat(F.lit("f"), "id").alias("file_name"), F.lit(1).cast("long").alias("line_no"), F.lit("a").alias("line"))
+    written = exports.write_line_files(lines, os.path.join(scratch, "files"), ["file_name"]).collect()
+    assert len(written) == 40 and all(r.lines == 1 for r in written)
+    # Spark names a file after the task that wrote it
+    assert len({os.path.basename(r.path)[:10] for r in written}) > 4
