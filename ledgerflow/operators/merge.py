@@ -190,22 +190,15 @@ def dropped_bookings(appended_with_ids: DataFrame) -> DataFrame:
     """Every appended row that is not its group's survivor, beside the survivor.
 
     Input: appended rows with ``row_id`` for stored rows (see
-    :func:`with_row_id`). The survivor of each group is picked with a total
-    order (origin, batch_seq, line_no, row identity); the other rows are found
-    with an equi-join on the key, where the survivor side has one row per key.
+    :func:`with_row_id`). Each group is sorted once in a total order (origin,
+    batch_seq, line_no, row identity), and its first row is set beside the
+    others, so the rows move once.
     """
     rows = _identified(appended_with_ids)
-    order = survivor_order() + [F.col("_row_key").asc()]
-    survivors = deduplicate(rows, SAME_BOOKING, order).select(
-        *SAME_BOOKING,
-        F.col("origin").alias("survivor_origin"),
-        F.col("batch_seq").alias("survivor_batch_seq"),
-        F.col("line_no").alias("survivor_line_no"),
-        F.col("customer_ref").alias("survivor_customer_ref"),
-        F.col("_row_key").alias("_survivor_key"),
-    )
-    joined = key_join(rows, survivors, SAME_BOOKING)
-    return joined.filter(F.col("_row_key") != F.col("_survivor_key")).select(
+    group = Window.partitionBy(*SAME_BOOKING).orderBy(*survivor_order(), F.col("_row_key").asc())
+    copy = F.struct("origin", "batch_seq", "line_no", "customer_ref", "_row_key")
+    first = F.first(copy).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumn("_survivor", first).filter(F.col("_row_key") != F.col("_survivor._row_key")).select(
         *S.ACCOUNT,
         "booking_date",
         "origin",
@@ -213,10 +206,7 @@ def dropped_bookings(appended_with_ids: DataFrame) -> DataFrame:
         "batch_seq",
         "line_no",
         "customer_ref",
-        "survivor_origin",
-        "survivor_batch_seq",
-        "survivor_line_no",
-        "survivor_customer_ref",
+        *[F.col(f"_survivor.{c}").alias(f"survivor_{c}") for c in ("origin", "batch_seq", "line_no", "customer_ref")],
     )
 
 

@@ -53,6 +53,14 @@ def test_days_of_all_downloads_are_listed_once(spark):
     assert [(r.covering_files, r.lacking_files) for r in out.collect()] == [(1, 1)]
 
 
+def test_dropped_bookings_need_no_join(spark):
+    rows = spark.createDataFrame([booking(ACCOUNT, "2024-01-02", purpose="a", debit="-1.00", line_no=n) for n in (1, 2, 3)], S.LEDGER_SCHEMA)
+    rows = rows.select("*", F.lit(S.ORIGIN_LEDGER).alias("origin"), F.lit(None).cast("string").alias("file_name"), F.col("line_no").cast("string").alias("row_id"))
+    out = merge.dropped_bookings(rows)
+    assert "Join" not in _plan(out)
+    assert sorted((r.line_no, r.survivor_line_no) for r in out.collect()) == [(2, 1), (3, 1)]
+
+
 def test_many_small_files_are_written_by_several_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(exports, "FILES_PER_TASK", 5)
     lines = spark.range(40).select(F.concat(F.lit("f"), "id").alias("file_name"), F.lit(1).cast("long").alias("line_no"), F.lit("a").alias("line"))
