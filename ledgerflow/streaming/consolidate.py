@@ -72,6 +72,11 @@ def account_bucket(buckets: int):
     return F.pmod(F.xxhash64(*A), F.lit(buckets)).cast("int")
 
 
+def in_buckets(rows: DataFrame) -> DataFrame:
+    """Rows dealt by bucket and booking day for writing, so that a large bucket is written by several tasks."""
+    return rows.repartitionByRange("bucket", "booking_date")
+
+
 def state_buckets(stored: DataFrame) -> int:
     """Bucket count for the stored ledger, from its size statistics (no job)."""
     size = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -128,7 +133,7 @@ def merge_tables(spark: SparkSession, out_dir: str, batch_id: int) -> None:
             def together() -> DataFrame:
                 rows = reduce(lambda a, b: a.unionByName(b), _tables(spark, output, attempts))
                 # adaptive execution sizes the files
-                return rows.repartition(*(partition_by or ["file_name" if "file_name" in rows.columns else "booking_date"]))
+                return in_buckets(rows) if partition_by else rows.repartition("file_name" if "file_name" in rows.columns else "booking_date")
 
             stage(spark, out_dir, f"{output}/{_range_name(first, batch_id)}", together, partition_by=partition_by)
         width *= MERGED_BATCHES
@@ -159,7 +164,7 @@ class BatchFolder:
         """Booking keys of the stored ledger, written once partitioned by account bucket."""
         return stage(
             spark, self.out_dir, "stored_keys",
-            lambda: self.stored.select(*M.SAME_BOOKING, account_bucket(self.buckets).alias("bucket")).repartition("bucket"),
+            lambda: in_buckets(self.stored.select(*M.SAME_BOOKING, account_bucket(self.buckets).alias("bucket"))),
             partition_by=["bucket"],
         )
 
@@ -213,8 +218,7 @@ class BatchFolder:
         fresh = M.key_join(first, state, M.SAME_BOOKING, "left_anti")
         added = stage(
             spark, self.out_dir, f"added/{name}",
-            lambda: fresh.select(*S.LEDGER_COLUMNS, "file_name", "arrival_rank", account_bucket(self.buckets).alias("bucket"))
-            .repartition("bucket"),
+            lambda: in_buckets(fresh.select(*S.LEDGER_COLUMNS, "file_name", "arrival_rank", account_bucket(self.buckets).alias("bucket"))),
             partition_by=["bucket"],
         )
         stage(spark, self.out_dir, f"rejected_lines/{name}", lambda: ST.rejected(parsed))

@@ -68,3 +68,12 @@ def test_many_small_files_are_written_by_several_tasks(spark, scratch, monkeypat
     assert len(written) == 40 and all(r.lines == 1 for r in written)
     # Spark names a file after the task that wrote it
     assert len({os.path.basename(r.path)[:10] for r in written}) > 4
+
+
+def test_one_large_bucket_is_written_by_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would put these few rows together again
+    try:
+        days = spark.range(200).select(F.lit(0).alias("bucket"), F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("id").cast("int")).alias("booking_date"))
+        assert consolidate.in_buckets(days).select(F.spark_partition_id().alias("task")).distinct().count() > 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
