@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 from ledgerflow import schema as S
 from ledgerflow.functions import columns as C
 from ledgerflow.operators import merge as M
-from ledgerflow.operators.joins import broadcast_if_small
 
 # Folders of one version; the merge that reaches this number writes the ledger anew in one.
 MOST_PARTS = 16
-KEYS_BROADCAST_LIMIT_BYTES = 64 << 20
+# Up to so many account-months of new bookings are sent to all tasks that read stored ones.
+MOST_MONTHS = 2_000_000
 # Accounts are told apart by one of so many numbers in the tables that say where bookings are.
 ACCOUNT_GROUPS = 4096
 # Beyond this number of files to read for a merge, the version is read whole.
@@ -44,6 +44,23 @@ def _account_group():
     return F.pmod(F.xxhash64(*S.ACCOUNT), F.lit(ACCOUNT_GROUPS)).cast("int")
 
 
+def _account_month():
+    return F.xxhash64(*S.ACCOUNT, F.trunc("booking_date", "month"))
+
+
+def in_ranges(rows: DataFrame) -> DataFrame:
+    """Rows in ranges of account group (``accounts``) and day, as the ledger's files hold them."""
+    return rows.withColumn("accounts", _account_group()).repartitionByRange("accounts", "booking_date")
+
+
+def first_copies(rows: DataFrame) -> DataFrame:
+    """The copy of every booking that a merge keeps, in ranges of account and day.
+
+    Copies share account and day, so each range has them together and the rows move once.
+    """
+    return M.deduplicate(in_ranges(rows), ["accounts", *M.SAME_BOOKING], M.survivor_order()).drop("accounts")
+
+
 @dataclass
 class Version:
     """A published ledger: its folders, the one its run added, what it was published for, and figures of the run."""
@@ -106,8 +123,8 @@ class LedgerVersions:
         return path, self.spark.read.parquet(path).count()
 
     def write_bookings(self, rows: DataFrame) -> tuple[str, int]:
-        """As :meth:`write_part`, in ranges of account and day, with the table that says which file holds what."""
-        path, number = self.write_part(rows.repartitionByRange(_account_group(), "booking_date"))
+        """As :meth:`write_part`, for rows in ranges of account and day, with the table that says which file holds what."""
+        path, number = self.write_part(rows)
         days = [F.min("booking_date").alias("first_day"), F.max("booking_date").alias("last_day")]
         held = self.spark.read.parquet(path).groupBy(C.restored_path("_metadata.file_path").alias("path"), _account_group().alias("accounts")).agg(*days)
         held.write.parquet(f"{path}-places")
@@ -161,8 +178,8 @@ class LedgerVersions:
         stored ledger to begin with where no version exists yet. Later merges
         write only the bookings the ledger lacks, in a folder beside the
         others: of the stored ledger only the keys in files that can hold the
-        new bookings are read, and none are moved. Without a label, a merge that adds nothing
-        publishes nothing.
+        new bookings are read, and only those of their accounts and months are
+        moved. Without a label, a merge that adds nothing publishes nothing.
 
         Figures: rows_before, rows_after, added_rows, incoming_rows.
         """
@@ -173,8 +190,7 @@ class LedgerVersions:
 
         def build(current: Version | None) -> Version | None:
             if current is None:
-                merged = M.deduplicate(M.append_files(start, own), M.SAME_BOOKING, M.survivor_order())
-                part, after = self.write_bookings(merged)
+                part, after = self.write_bookings(first_copies(M.append_files(start, own)))
                 added = self.spark.read.parquet(part).filter(F.col("origin") != S.ORIGIN_LEDGER).count()
                 before, parts = start.count() if start is not None else 0, [part]
             else:
@@ -189,23 +205,23 @@ class LedgerVersions:
                 if added:
                     parts = [*parts, part]
                 if len(parts) > MOST_PARTS:
-                    parts = [self.write_bookings(self.spark.read.schema(S.LEDGER_SCHEMA).parquet(*parts))[0]]
+                    parts = [self.write_bookings(in_ranges(self.spark.read.schema(S.LEDGER_SCHEMA).parquet(*parts)).drop("accounts"))[0]]
             figures = {"rows_before": before, "rows_after": after, "added_rows": added, "incoming_rows": incoming_rows}
             return Version(0, parts, part, figures=figures, withdrawn=current.withdrawn if current else [])
 
         return self.move_on(build, label)
 
     def lacking(self, bookings: DataFrame, version: Version) -> DataFrame:
-        """The first copy of every booking that a version does not hold."""
-        fresh = M.deduplicate(bookings, M.SAME_BOOKING, M.survivor_order())
-        keys = bookings.select(*M.SAME_BOOKING).distinct()
+        """The first copy of every booking that a version does not hold, in ranges of account and day."""
         files = self.files_for(bookings, version)
         if files == []:
-            return fresh
+            return first_copies(bookings)
         stored = (self.read(version) if files is None else self.spark.read.schema(S.LEDGER_SCHEMA).parquet(*files)).select(*M.SAME_BOOKING)
-        text_bytes = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in ("booking_type", "counterparty", "purpose", "iban", "bic", "creditor_id")), F.lit(200))
-        known = M.key_join(stored, broadcast_if_small(keys, text_bytes, KEYS_BROADCAST_LIMIT_BYTES), M.SAME_BOOKING, "left_semi")
-        return M.key_join(fresh, known, M.SAME_BOOKING, "left_anti")
+        months = bookings.select(_account_month().alias("month")).distinct()
+        if months.count() <= MOST_MONTHS:
+            stored = stored.withColumn("month", _account_month()).join(F.broadcast(months), "month", "left_semi").drop("month")
+        held = stored.withColumn("origin", F.lit(S.ORIGIN_LEDGER))
+        return first_copies(bookings.unionByName(held, allowMissingColumns=True)).filter(F.col("origin") != S.ORIGIN_LEDGER)
 
     def replace(self, ledger: DataFrame, read: Version | None, withdrawn: DataFrame | None = None) -> Version:
         """Publishes a corrected ledger without repeated bookings in place of the version it was made from.
@@ -213,7 +229,7 @@ class LedgerVersions:
         Fails when another writer has published since, whose bookings the
         correction lacks. Later merges skip the ``withdrawn`` files (file_name).
         """
-        part, rows = self.write_bookings(ledger)
+        part, rows = self.write_bookings(in_ranges(ledger).drop("accounts"))
         skipped = list(read.withdrawn) if read else []
         if withdrawn is not None:
             skipped.append(self.write_part(withdrawn.select("file_name"))[0])

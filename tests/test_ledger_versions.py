@@ -104,6 +104,17 @@ def test_a_small_merge_reads_only_the_files_that_can_hold_its_bookings(spark, sc
     assert sorted(map(tuple, ledger.read().collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
 
 
+def test_a_merge_moves_rows_once_and_only_stored_bookings_of_its_months(spark, scratch):
+    stored = spark.createDataFrame([booking(ACCOUNT, f"2024-{m:02d}-01", purpose="rent", debit="-1.00", line_no=m) for m in range(1, 13)], S.LEDGER_SCHEMA)
+    ledger = LedgerVersions(spark, scratch)
+    version = ledger.merge(bookings(spark, ["first"]), start=stored)
+    download = stored.filter("line_no = 5").withColumn("purpose", F.explode(F.array(F.lit("rent"), F.lit("new"))))
+    lacking = ledger.lacking(download.withColumns({"origin": F.lit(S.ORIGIN_DOWNLOAD), "file_name": F.lit("x.csv")}), version)
+    assert purposes(lacking) == ["new"]
+    plan = lacking._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("rangepartitioning") == 1 and "hashpartitioning(branch" not in plan and "SortMergeJoin" not in plan
+
+
 def test_withdrawn_files_stay_out_of_later_merges(spark, scratch):
     ledger = LedgerVersions(spark, scratch)
     first = ledger.merge(bookings(spark, ["good"]).unionByName(bookings(spark, ["bad"], "faulty.csv")))
