@@ -92,6 +92,16 @@ def monthly_ledger_runs(spark: SparkSession, tables_dir: str, ledger_dir: str |
     return spark.createDataFrame(rows, "version int, run_month string, files long, " + ", ".join(f"{f} long" for f in figures))
 
 
+def _changes_by_run(categorized: DataFrame) -> DataFrame:
+    """What each run changed in each group's total, from bookings with their ``source``: 0 for the stored ledger, else the run."""
+    sums = categorized.groupBy(*GROUP, "source").agg(C.money_sum("amount").alias("total"))
+    change = F.struct(F.col("source").alias("run"), F.col("total").alias("change"))
+    taken_back = F.struct(F.lit(1).alias("run"), (-F.col("total")).alias("change"))
+    changes = sums.select(*GROUP, F.inline(F.when(F.col("source") == 0, F.array(change, taken_back)).otherwise(F.array(change))))
+    # by month, so that the sums and both running figures need no further move
+    return changes.repartition(*A, "year_month").groupBy(*GROUP, "run").agg(C.money_sum("change").alias("change"))
+
+
 def restated_months(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None, run_dir: str | None = None) -> DataFrame:
     """Figures of months already reported that a later monthly run changed, before and after the run.
 
@@ -102,13 +112,11 @@ def restated_months(spark: SparkSession, tables_dir: str, ledger_dir: str | None
     run_dir = run_dir or new_work_dir(spark, "restated-months")
     ledger, runs = _monthly_versions(spark, tables_dir, run_dir, ledger_dir)
     stored = T.read_ledger(spark, tables_dir)
-    changes = stored.withColumns({"run": F.lit(0), "sign": F.lit(1)})
-    if runs:
-        changes = changes.unionByName(stored.withColumns({"run": F.lit(1), "sign": F.lit(-1)}))
+    changes = stored.withColumn("source", F.lit(0))
     for version, _ in runs:
         added = spark.read.schema(S.LEDGER_SCHEMA).parquet(version.added)
-        changes = changes.unionByName(added.withColumns({"run": F.lit(version.number), "sign": F.lit(1)}))
-    sums = _categorized(changes, T.read_rule_file_versions(spark, tables_dir)).groupBy(*GROUP, "run").agg(C.money_sum(F.col("amount") * F.col("sign")).alias("change"))
+        changes = changes.unionByName(added.withColumn("source", F.lit(version.number)))
+    sums = _changes_by_run(_categorized(changes, T.read_rule_file_versions(spark, tables_dir)))
     group = Window.partitionBy(*GROUP).orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     month = Window.partitionBy(*A, "year_month")
     names = spark.createDataFrame([(v.number, v.label) for v, _ in runs], "run int, run_month string")

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
 from ledgerflow.operators import analytics, merge, withdrawals
+from ledgerflow.plans import runs
 from ledgerflow.sinks import exports
 from ledgerflow.streaming import consolidate
 from tests.tables import booking
@@ -61,6 +63,12 @@ def test_dropped_bookings_need_no_join(spark):
     assert sorted((r.line_no, r.survivor_line_no) for r in out.collect()) == [(2, 1), (3, 1)]
 
 
+def test_the_first_run_takes_back_stored_bookings_without_a_second_look(spark):
+    group = (*ACCOUNT, "2024/01", "out", "rent")
+    rows = spark.createDataFrame([(*group, source, Decimal(amount)) for source, amount in [(0, 1), (0, 1), (1, 1), (2, 5)]], ", ".join(f"{c} string" for c in runs.GROUP) + ", source int, amount decimal(18,2)")
+    assert sorted((r.run, int(r.change)) for r in runs._changes_by_run(rows).collect()) == [(0, 2), (1, -1), (2, 5)]
+
+
 def test_many_small_files_are_written_by_several_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(exports, "FILES_PER_TASK", 5)
     lines = spark.range(40).select(F.concat(F.lit("f"), "id").alias("file_name"), F.lit(1).cast("long").alias("line_no"), F.lit("a").alias("line"))
