@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schema as S
 from ledgerflow.functions import columns as C
 from ledgerflow.operators import merge as M
+from ledgerflow.sinks.ledger_versions import in_ranges
 
 A = S.ACCOUNT
 SHOWN_COLUMNS = [*A, "booking_date", "counterparty", "purpose", "debit", "credit", "batch_seq", "line_no"]
@@ -54,7 +55,8 @@ def survivors_without(ledger: DataFrame, files: DataFrame, withdrawn: DataFrame)
     """For every booking the copy that a merge keeps (``old``), and the one it keeps without the withdrawn files (``new``).
 
     Stored rows belong to a withdrawn download when account and export stamp
-    agree. Both copies come from one aggregation, combined before the shuffle.
+    agree. Both copies come from one aggregation within ranges of account and
+    day, in which the rows can be written as ledger versions without moving again.
     """
     names = withdrawn.select("file_name", F.lit(True).alias("file_gone"))
     stamps = withdrawn.filter(F.col("kind") == C.KIND_DOWNLOAD).select(*A, F.col("export_stamp").alias("batch_seq"), F.lit(True).alias("stamp_gone")).distinct()
@@ -63,7 +65,8 @@ def survivors_without(ledger: DataFrame, files: DataFrame, withdrawn: DataFrame)
     stored = F.col("origin") == S.ORIGIN_LEDGER
     gone = F.coalesce(F.when(stored, F.col("stamp_gone")).otherwise(F.col("file_gone")), F.lit(False))
     copy = F.struct(M.origin_rank().alias("rank"), *COPY[1:])
-    return rows.groupBy(*M.SAME_BOOKING).agg(F.min(copy).alias("old"), F.min(F.when(~gone, copy)).alias("new"))
+    rows = in_ranges(rows.select(*M.SAME_BOOKING, copy.alias("copy"), gone.alias("gone")))
+    return rows.groupBy("accounts", *M.SAME_BOOKING).agg(F.min("copy").alias("old"), F.min(F.when(~F.col("gone"), F.col("copy"))).alias("new")).drop("accounts")
 
 
 def ledger_columns(side: str) -> list[Column]:

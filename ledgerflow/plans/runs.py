@@ -160,8 +160,8 @@ def withdraw_files(spark: SparkSession, tables_dir: str, file_names: DataFrame |
     stored = ledger.read(read) if read else T.read_ledger(spark, tables_dir)
     both = stage(spark, run_dir, "survivors", lambda: W.survivors_without(stored, ST.file_bookings(parsed), withdrawn))
     if read is None:  # the ledger as it was before stays readable as a version too
-        read = ledger.replace(both.select(*W.ledger_columns("old")), None)
-    ledger.replace(both.filter(F.col("new").isNotNull()).select(*W.ledger_columns("new")), read, withdrawn)
+        read = ledger.replace(both.select(*W.ledger_columns("old")), None, dealt=True)
+    ledger.replace(both.filter(F.col("new").isNotNull()).select(*W.ledger_columns("new")), read, withdrawn, dealt=True)
     return W.withdrawal_report(both)
 
 

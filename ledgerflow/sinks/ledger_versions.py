@@ -223,13 +223,14 @@ class LedgerVersions:
         held = stored.withColumn("origin", F.lit(S.ORIGIN_LEDGER))
         return first_copies(bookings.unionByName(held, allowMissingColumns=True)).filter(F.col("origin") != S.ORIGIN_LEDGER)
 
-    def replace(self, ledger: DataFrame, read: Version | None, withdrawn: DataFrame | None = None) -> Version:
+    def replace(self, ledger: DataFrame, read: Version | None, withdrawn: DataFrame | None = None, dealt: bool = False) -> Version:
         """Publishes a corrected ledger without repeated bookings in place of the version it was made from.
 
         Fails when another writer has published since, whose bookings the
         correction lacks. Later merges skip the ``withdrawn`` files (file_name).
+        A ledger that is ``dealt`` comes in ranges of account and day already.
         """
-        part, rows = self.write_bookings(in_ranges(ledger).drop("accounts"))
+        part, rows = self.write_bookings(ledger if dealt else in_ranges(ledger).drop("accounts"))
         skipped = list(read.withdrawn) if read else []
         if withdrawn is not None:
             skipped.append(self.write_part(withdrawn.select("file_name"))[0])

@@ -69,6 +69,22 @@ def test_the_first_run_takes_back_stored_bookings_without_a_second_look(spark):
     assert sorted((r.run, int(r.change)) for r in runs._changes_by_run(rows).collect()) == [(0, 2), (1, -1), (2, 5)]
 
 
+def _shuffles(df) -> list[str]:
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line and "partitioning(" in line]
+
+
+def _copies(spark):
+    rows = spark.createDataFrame([booking(ACCOUNT, "2024-01-02", purpose=p, debit="-1.00", line_no=n) for n, p in enumerate(["a", "a", "", None])], S.LEDGER_SCHEMA)
+    return rows.withColumns({"origin": F.lit(S.ORIGIN_DOWNLOAD), "file_name": F.lit("x.csv")})
+
+
+def test_withdrawals_move_rows_once(spark):
+    withdrawn = spark.createDataFrame([("x.csv", "download", *ACCOUNT, 1)], "file_name string, kind string, branch string, account_no string, sub_account string, export_stamp long")
+    both = withdrawals.survivors_without(None, _copies(spark), withdrawn)
+    assert [s for s in _shuffles(both) if "purpose" in s or "range" in s] == [s for s in _shuffles(both) if "rangepartitioning(accounts" in s]
+    assert [r.new for r in both.collect()] == [None] * 3
+
+
 def test_many_small_files_are_written_by_several_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(exports, "FILES_PER_TASK", 5)
     lines = spark.range(40).select(F.concat(F.lit("f"), "id").alias("file_name"), F.lit(1).cast("long").alias("line_no"), F.lit("a").alias("line"))
