@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
 from ledgerflow.operators import analytics, merge, withdrawals
-from ledgerflow.plans import runs
+from ledgerflow.plans import jobs, runs
 from ledgerflow.sinks import exports
 from ledgerflow.streaming import consolidate
 from tests.tables import booking
@@ -78,6 +78,12 @@ def _copies(spark):
     return rows.withColumns({"origin": F.lit(S.ORIGIN_DOWNLOAD), "file_name": F.lit("x.csv")})
 
 
+def test_consolidation_moves_rows_once(spark):
+    merged = jobs.consolidated_by_day(_copies(spark))
+    assert len(_shuffles(merged)) == 1 and "rangepartitioning" in _shuffles(merged)[0]
+    assert sorted(r.line_no for r in merged.collect()) == [0, 2, 3]
+
+
 def test_withdrawals_move_rows_once(spark):
     withdrawn = spark.createDataFrame([("x.csv", "download", *ACCOUNT, 1)], "file_name string, kind string, branch string, account_no string, sub_account string, export_stamp long")
     both = withdrawals.survivors_without(None, _copies(spark), withdrawn)
