@@ -84,6 +84,12 @@ def test_consolidation_moves_rows_once(spark):
     assert sorted(r.line_no for r in merged.collect()) == [0, 2, 3]
 
 
+def test_the_merge_check_moves_no_texts(spark):
+    audit = merge.merge_audit(_copies(spark))
+    assert not [s for s in _shuffles(audit) if "purpose" in s]
+    assert [(r.union_rows, r.kept_rows, r.ok) for r in audit.collect()] == [(4, 3, True)]
+
+
 def test_withdrawals_move_rows_once(spark):
     withdrawn = spark.createDataFrame([("x.csv", "download", *ACCOUNT, 1)], "file_name string, kind string, branch string, account_no string, sub_account string, export_stamp long")
     both = withdrawals.survivors_without(None, _copies(spark), withdrawn)
