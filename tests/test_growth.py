@@ -90,6 +90,12 @@ def test_the_merge_check_moves_no_texts(spark):
     assert [(r.union_rows, r.kept_rows, r.ok) for r in audit.collect()] == [(4, 3, True)]
 
 
+def test_a_ledger_in_ranges_is_categorized_where_it_is(spark, monkeypatch):
+    monkeypatch.setattr(jobs.CAT, "categorize", lambda rows, _: rows)
+    monkeypatch.setattr(jobs.CAT.RuleConfig, "from_files", lambda _: None)
+    assert not _shuffles(jobs.categorized_in_place(_copies(spark), None))
+
+
 def test_withdrawals_move_rows_once(spark):
     withdrawn = spark.createDataFrame([("x.csv", "download", *ACCOUNT, 1)], "file_name string, kind string, branch string, account_no string, sub_account string, export_stamp long")
     both = withdrawals.survivors_without(None, _copies(spark), withdrawn)
