@@ -77,6 +77,16 @@ def in_buckets(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("bucket", "booking_date")
 
 
+def of_same_days(state: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Rows of the accounts and days of some bookings, which hold all their copies.
+
+    An account alone would be too coarse: one may have a large share of all
+    rows, which would then meet in one task.
+    """
+    day = [*A, "booking_date"]
+    return M.key_join(state, bookings.select(*day).distinct(), day, "left_semi")
+
+
 def state_buckets(stored: DataFrame) -> int:
     """Bucket count for the stored ledger, from its size statistics (no job)."""
     size = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -208,14 +218,13 @@ class BatchFolder:
         )
         # the ledger state: keys of stored rows and of rows added by earlier
         # batches, read only from the buckets of the accounts this batch
-        # touches (at most `buckets` values) and limited to those accounts
+        # touches (at most `buckets` values) and limited to the days of its bookings
         touched = [r["bucket"] for r in first.select(account_bucket(self.buckets).alias("bucket")).distinct().collect()]
         state = self.stored_keys(spark).filter(F.col("bucket").isin(touched)).select(*M.SAME_BOOKING)
         earlier = _committed(spark, self.out_dir, "added")
         if earlier is not None:
             state = state.unionByName(earlier.filter(F.col("bucket").isin(touched)).select(*M.SAME_BOOKING))
-        state = state.join(first.select(*A).distinct(), A, "left_semi")
-        fresh = M.key_join(first, state, M.SAME_BOOKING, "left_anti")
+        fresh = M.key_join(first, of_same_days(state, first), M.SAME_BOOKING, "left_anti")
         added = stage(
             spark, self.out_dir, f"added/{name}",
             lambda: in_buckets(fresh.select(*S.LEDGER_COLUMNS, "file_name", "arrival_rank", account_bucket(self.buckets).alias("bucket"))),

@@ -119,3 +119,15 @@ def test_one_large_bucket_is_written_by_several_tasks(spark):
         assert consolidate.in_buckets(days).select(F.spark_partition_id().alias("task")).distinct().count() > 4
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_a_large_account_meets_new_bookings_day_by_day(spark):
+    stored = spark.createDataFrame([booking(ACCOUNT, day, purpose="a") for day in ("2024-01-02", "2024-01-03")], S.LEDGER_SCHEMA)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more accounts than can be sent to all tasks
+    try:
+        met = consolidate.of_same_days(stored, stored.filter("booking_date = '2024-01-03'"))
+        assert _shuffles(met) and all("booking_date" in s.split("partitioning(")[1] for s in _shuffles(met))
+        assert [str(r.booking_date) for r in met.collect()] == ["2024-01-03"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
