@@ -191,9 +191,13 @@ def monthly_pivot(monthly: DataFrame, months: list[str], by: list[str] = A) -> D
     """Category-by-month table: one row per direction and category, one column per month.
 
     ``months`` fixes the columns (sorted ascending), so Spark does not need a
-    separate job to find them; cells of groups without a row stay null.
+    separate job to find them; cells of groups without a row stay null. A group
+    is gathered with the months it has: one value for each column would fill the
+    memory of a task with empty cells.
     """
-    return monthly.groupBy(*by, "direction", "category").pivot("year_month", sorted(months)).agg(F.first("total"))
+    cells = F.map_from_entries(F.collect_list(F.struct("year_month", "total")))
+    groups = monthly.groupBy(*by, "direction", "category").agg(cells.alias("_cells"))
+    return groups.select(*by, "direction", "category", *[F.col("_cells")[month].alias(month) for month in sorted(months)])
 
 
 def category_share(categorized: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
-from ledgerflow.operators import analytics, merge, withdrawals
+from ledgerflow.operators import analytics, merge, reports, withdrawals
 from ledgerflow.plans import jobs, runs
 from ledgerflow.sinks import exports
 from ledgerflow.streaming import consolidate
@@ -131,3 +131,11 @@ def test_a_large_account_meets_new_bookings_day_by_day(spark):
         assert [str(r.booking_date) for r in met.collect()] == ["2024-01-03"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_pivot_keeps_no_empty_cells_while_it_gathers(spark):
+    rows = [(*ACCOUNT, "Ausgabe", None, "2024/01", Decimal(1)), (*ACCOUNT, "Ausgabe", None, "2024/03", Decimal(3)), (*ACCOUNT, "Ausgabe", "Miete", "2024/02", Decimal(2))]
+    monthly = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in [*S.ACCOUNT, "direction", "category", "year_month"]) + ", total decimal(28,2)")
+    pivot = reports.monthly_pivot(monthly, ["2024/03", "2024/02", "2024/01"])
+    assert "pivotfirst" not in _plan(pivot).lower()
+    assert sorted([[None if v is None else int(v) for v in r[5:]] for r in pivot.collect()], key=str) == [[1, None, 3], [None, 2, None]]
