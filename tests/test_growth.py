@@ -139,3 +139,11 @@ def test_a_pivot_keeps_no_empty_cells_while_it_gathers(spark):
     pivot = reports.monthly_pivot(monthly, ["2024/03", "2024/02", "2024/01"])
     assert "pivotfirst" not in _plan(pivot).lower()
     assert sorted([[None if v is None else int(v) for v in r[5:]] for r in pivot.collect()], key=str) == [[1, None, 3], [None, 2, None]]
+
+
+def test_standing_payments_are_gathered_once(spark):
+    days = ["2024-01-02", "2024-02-02", "2024-02-02", "2024-03-02", "2024-05-02"]
+    rows = spark.createDataFrame([booking(ACCOUNT, day, counterparty="Vermieter", debit="-1.00") for day in days], S.LEDGER_SCHEMA)
+    out = analytics.recurring_payments(rows)
+    assert "Join" not in _plan(out)
+    assert [(r.run_months, r.first_month, r.last_month, r.bookings) for r in out.collect()] == [(3, "2024/01", "2024/03", 5)]
