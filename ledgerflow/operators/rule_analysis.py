@@ -46,11 +46,15 @@ def keyword_suggestions(categorized: DataFrame, k: int = 20, min_letters: int =
     Purposes are put in NFC form and lower-cased; words are maximal runs of
     letters with at least ``min_letters`` letters; a booking counts once per
     word. Ranking keeps a bounded top-k per sub-account.
+
+    Equal purposes are counted first. This also ends the tasks that match
+    keywords, so that none needs a second Python process for the NFC form.
     """
     rows = categorized.filter((F.col("category") == S.NO_CATEGORY) & F.col("purpose").isNotNull())
+    purposes = rows.groupBy("sub_account", "purpose").agg(F.count(F.lit(1)).alias("n"))
     w = F.array_distinct(TX.words(F.lower(TX.nfc(F.col("purpose"))), min_letters))
-    per_word = rows.select("sub_account", F.explode(w).alias("word")).groupBy("sub_account", "word").agg(
-        F.count(F.lit(1)).alias("bookings")
+    per_word = purposes.select("sub_account", "n", F.explode(w).alias("word")).groupBy("sub_account", "word").agg(
+        F.sum("n").alias("bookings")
     )
     order = Window.partitionBy("sub_account").orderBy(F.col("bookings").desc(), F.col("word").asc())
     ranked = per_word.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

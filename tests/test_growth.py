@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
-from ledgerflow.operators import analytics, merge, reports, withdrawals
+from ledgerflow.operators import analytics, merge, reports, rule_analysis, withdrawals
 from ledgerflow.plans import jobs, runs
 from ledgerflow.sinks import exports
 from ledgerflow.streaming import consolidate
@@ -147,3 +147,10 @@ def test_standing_payments_are_gathered_once(spark):
     out = analytics.recurring_payments(rows)
     assert "Join" not in _plan(out)
     assert [(r.run_months, r.first_month, r.last_month, r.bookings) for r in out.collect()] == [(3, "2024/01", "2024/03", 5)]
+
+
+def test_equal_purposes_are_counted_before_their_words(spark):
+    rows = spark.createDataFrame([("00", "no cat.", "Köln 1"), ("00", "no cat.", "Köln 1"), ("00", "no cat.", "Köln Köln")], "sub_account string, category string, purpose string")
+    out = rule_analysis.keyword_suggestions(rows)
+    assert "Aggregate [sub_account" in _plan(out).split("ArrowEvalPython")[1]
+    assert [tuple(r) for r in out.collect()] == [("00", 1, "köln", 3)]
