@@ -108,10 +108,26 @@ def test_many_small_files_are_written_by_several_tasks(spark, scratch, monkeypat
     lines = spark.range(40).select(F.concat(F.lit("f"), "id").alias("file_name"), F.lit(1).cast("long").alias("line_no"), F.lit("a").alias("line"))
     written = exports.write_line_files(lines, os.path.join(scratch, "files"), ["file_name"]).collect()
     assert len(written) == 40 and all(r.lines == 1 for r in written)
-    # Spark names a file after the task that wrote it
+    # a file is named after the task that wrote it
     assert len({os.path.basename(r.path)[:10] for r in written}) > 4
 
 
+def test_small_files_are_written_without_a_process_for_each(spark, scratch, monkeypatch):
+    names = ["a b", "ä:=%/[1]^", ""]
+    rows = [(name, n, f"{n}\n\"x\"") for name in names for n in (2, 1)]
+    lines = spark.createDataFrame([*rows, (None, 1, "y")], "name string, line_no long, line string")
+    own, other = os.path.join(scratch, "own"), os.path.join(scratch, "other")
+    written = exports.write_line_files(lines, own, ["name"]).collect()
+    assert [(r.name, r.lines) for r in written] == [(None, 1), ("", 4), ("a b", 4), (names[1], 4)]
+    texts = [open(r.path, encoding="latin-1").read() for r in written]
+    assert texts == ["y\n", *['1\n"x"\n2\n"x"\n'] * 3]
+    # Spark's writer sets the permissions of each file, and leaves a checksum file beside it
+    assert not [name for _, _, files in os.walk(own) for name in files if name.startswith(".")]
+    monkeypatch.setattr(exports, "local_path", lambda *_: None)
+    exports.write_line_files(lines, other, ["name"])
+    assert {f for f in os.listdir(other) if "=" in f} == set(os.listdir(own))
+
+
 def test_one_large_bucket_is_written_by_several_tasks(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would put these few rows together again
     try:
