@@ -28,6 +28,8 @@ from ledgerflow import schema as S
 
 SAME_BOOKING = S.ACCOUNT + S.BOOKING_KEY
 APPENDED_COLUMNS = S.LEDGER_COLUMNS + ["origin", "file_name"]
+# A task sorts about so many bookings at most where their number is known.
+BOOKINGS_PER_TASK = 1_000_000
 
 
 def origin_rank(origin: str | Column = "origin") -> Column:
@@ -108,6 +110,16 @@ def append_files(ledger: DataFrame | None, files: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def dealt(rows: DataFrame, by: list[str], number: int = 0) -> DataFrame:
+    """Rows in ranges of ``by``, in more of them than the session's shuffles have where ``number`` rows call for it.
+
+    The memory of a task then stays the same however large the table is.
+    """
+    ranges = number // BOOKINGS_PER_TASK
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(ranges, *by) if ranges > usual else rows.repartitionByRange(*by)
+
+
 def deduplicate(df: DataFrame, keys: list[str] = SAME_BOOKING, order: list[Column] | None = None) -> DataFrame:
     """Keep the first row of each group of equal ``keys`` (nulls equal)."""
     if order is None:

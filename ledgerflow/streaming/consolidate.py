@@ -28,7 +28,7 @@ have opened them; nothing new reads them.
 from __future__ import annotations
 
 import os
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +72,9 @@ def account_bucket(buckets: int):
     return F.pmod(F.xxhash64(*A), F.lit(buckets)).cast("int")
 
 
-def in_buckets(rows: DataFrame) -> DataFrame:
-    """Rows dealt by bucket and booking day for writing, so that a large bucket is written by several tasks."""
-    return rows.repartitionByRange("bucket", "booking_date")
+def in_buckets(rows: DataFrame, number: int = 0) -> DataFrame:
+    """So many rows dealt by bucket and booking day for writing, so that a large bucket is written by several tasks."""
+    return M.dealt(rows, ["bucket", "booking_date"], number)
 
 
 def of_same_days(state: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def merge_tables(spark: SparkSession, out_dir: str, batch_id: int) -> None:
             def together() -> DataFrame:
                 rows = reduce(lambda a, b: a.unionByName(b), _tables(spark, output, attempts))
                 # adaptive execution sizes the files
-                return in_buckets(rows) if partition_by else rows.repartition("file_name" if "file_name" in rows.columns else "booking_date")
+                return in_buckets(rows, rows.count()) if partition_by else rows.repartition("file_name" if "file_name" in rows.columns else "booking_date")
 
             stage(spark, out_dir, f"{output}/{_range_name(first, batch_id)}", together, partition_by=partition_by)
         width *= MERGED_BATCHES
@@ -170,11 +170,15 @@ class BatchFolder:
         layout = stage(spark, out_dir, "layout", lambda: spark.range(1).select(F.lit(buckets or state_buckets(stored)).alias("buckets")))
         self.buckets = layout.first()["buckets"]
 
+    @cached_property
+    def stored_rows(self) -> int:
+        return self.stored.count()
+
     def stored_keys(self, spark: SparkSession) -> DataFrame:
         """Booking keys of the stored ledger, written once partitioned by account bucket."""
         return stage(
             spark, self.out_dir, "stored_keys",
-            lambda: in_buckets(self.stored.select(*M.SAME_BOOKING, account_bucket(self.buckets).alias("bucket"))),
+            lambda: in_buckets(self.stored.select(*M.SAME_BOOKING, account_bucket(self.buckets).alias("bucket")), self.stored_rows),
             partition_by=["bucket"],
         )
 
@@ -227,7 +231,7 @@ class BatchFolder:
         fresh = M.key_join(first, of_same_days(state, first), M.SAME_BOOKING, "left_anti")
         added = stage(
             spark, self.out_dir, f"added/{name}",
-            lambda: in_buckets(fresh.select(*S.LEDGER_COLUMNS, "file_name", "arrival_rank", account_bucket(self.buckets).alias("bucket"))),
+            lambda: in_buckets(fresh.select(*S.LEDGER_COLUMNS, "file_name", "arrival_rank", account_bucket(self.buckets).alias("bucket")), first.count()),
             partition_by=["bucket"],
         )
         stage(spark, self.out_dir, f"rejected_lines/{name}", lambda: ST.rejected(parsed))

@@ -137,6 +137,16 @@ def test_one_large_bucket_is_written_by_several_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_tasks_that_write_bookings_stay_small_with_few_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(merge, "BOOKINGS_PER_TASK", 10)
+    days = spark.range(400).select(
+        *[F.lit(v).alias(c) for c, v in zip(S.ACCOUNT, ACCOUNT)], F.lit(0).alias("bucket"), F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("id").cast("int")).alias("booking_date")
+    )
+    for rows in (consolidate.in_buckets(days, 400),):
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 400 and max(sizes) < 30
+
+
 def test_a_large_account_meets_new_bookings_day_by_day(spark):
     stored = spark.createDataFrame([booking(ACCOUNT, day, purpose="a") for day in ("2024-01-02", "2024-01-03")], S.LEDGER_SCHEMA)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
