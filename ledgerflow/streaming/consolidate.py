@@ -149,9 +149,14 @@ def merge_tables(spark: SparkSession, out_dir: str, batch_id: int) -> None:
         width *= MERGED_BATCHES
 
 
+def first_stored(stored: DataFrame) -> DataFrame:
+    """The stored ledger without repeated bookings, in ranges of account and day, which hold all copies of a booking."""
+    return M.deduplicate(M.dealt(stored, [*A, "booking_date"], stored.count()))
+
+
 def current_ledger(spark: SparkSession, stored: DataFrame, out_dir: str) -> DataFrame:
     """The ledger after every committed batch: stored groups plus added bookings."""
-    base = M.deduplicate(stored).select(*S.LEDGER_COLUMNS)
+    base = first_stored(stored).select(*S.LEDGER_COLUMNS)
     added = _committed(spark, out_dir, "added")
     if added is None:
         return base
@@ -306,7 +311,7 @@ def run_stream(
 
 def stream_totals(spark: SparkSession, stored: DataFrame, out_dir: str) -> DataFrame:
     """Daily control totals of the streamed ledger: stored totals plus every batch's deltas."""
-    base = REP.daily_totals(M.deduplicate(stored))
+    base = REP.daily_totals(first_stored(stored))
     deltas = _committed(spark, out_dir, "daily_deltas")
     both = base if deltas is None else base.unionByName(deltas.select(*base.columns))
     return both.groupBy(*A, "booking_date").agg(
