@@ -48,17 +48,17 @@ def _account_month():
     return F.xxhash64(*S.ACCOUNT, F.trunc("booking_date", "month"))
 
 
-def in_ranges(rows: DataFrame) -> DataFrame:
-    """Rows in ranges of account group (``accounts``) and day, as the ledger's files hold them."""
-    return rows.withColumn("accounts", _account_group()).repartitionByRange("accounts", "booking_date")
+def in_ranges(rows: DataFrame, number: int = 0) -> DataFrame:
+    """So many rows in ranges of account group (``accounts``) and day, as the ledger's files hold them."""
+    return M.dealt(rows.withColumn("accounts", _account_group()), ["accounts", "booking_date"], number)
 
 
-def first_copies(rows: DataFrame) -> DataFrame:
+def first_copies(rows: DataFrame, number: int = 0) -> DataFrame:
     """The copy of every booking that a merge keeps, in ranges of account and day.
 
     Copies share account and day, so each range has them together and the rows move once.
     """
-    return M.deduplicate(in_ranges(rows), ["accounts", *M.SAME_BOOKING], M.survivor_order()).drop("accounts")
+    return M.deduplicate(in_ranges(rows, number), ["accounts", *M.SAME_BOOKING], M.survivor_order()).drop("accounts")
 
 
 @dataclass
@@ -190,9 +190,10 @@ class LedgerVersions:
 
         def build(current: Version | None) -> Version | None:
             if current is None:
-                part, after = self.write_bookings(first_copies(M.append_files(start, own)))
+                before = start.count() if start is not None else 0
+                part, after = self.write_bookings(first_copies(M.append_files(start, own), before + incoming_rows))
                 added = self.spark.read.parquet(part).filter(F.col("origin") != S.ORIGIN_LEDGER).count()
-                before, parts = start.count() if start is not None else 0, [part]
+                parts = [part]
             else:
                 before, parts = current.figures["rows_after"], current.parts
                 wanted = own
@@ -205,7 +206,7 @@ class LedgerVersions:
                 if added:
                     parts = [*parts, part]
                 if len(parts) > MOST_PARTS:
-                    parts = [self.write_bookings(in_ranges(self.spark.read.schema(S.LEDGER_SCHEMA).parquet(*parts)).drop("accounts"))[0]]
+                    parts = [self.write_bookings(in_ranges(self.spark.read.schema(S.LEDGER_SCHEMA).parquet(*parts), after).drop("accounts"))[0]]
             figures = {"rows_before": before, "rows_after": after, "added_rows": added, "incoming_rows": incoming_rows}
             return Version(0, parts, part, figures=figures, withdrawn=current.withdrawn if current else [])
 

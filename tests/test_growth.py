@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schema as S
 from ledgerflow.operators import analytics, merge, reports, rule_analysis, withdrawals
 from ledgerflow.plans import jobs, runs
-from ledgerflow.sinks import exports
+from ledgerflow.sinks import exports, ledger_versions
 from ledgerflow.streaming import consolidate
 from tests.tables import booking
 
@@ -142,7 +142,7 @@ def test_tasks_that_write_bookings_stay_small_with_few_shuffle_partitions(spark,
     days = spark.range(400).select(
         *[F.lit(v).alias(c) for c, v in zip(S.ACCOUNT, ACCOUNT)], F.lit(0).alias("bucket"), F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("id").cast("int")).alias("booking_date")
     )
-    for rows in (consolidate.in_buckets(days, 400),):
+    for rows in (consolidate.in_buckets(days, 400), ledger_versions.in_ranges(days, 400)):
         sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 400 and max(sizes) < 30
 
